@@ -18,10 +18,15 @@ from tillstream.schema import EVENT_COLUMNS, JSON_EVENT_SCHEMA
 
 _CORRUPT = "_corrupt_text"
 
-# Characters that count as white space around a line: Java's \s plus the other
-# code points Unicode treats as spaces (NEL, NBSP, the U+2000 block and so on).
-_SPACE = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_OUTER_SPACE = rf"^{_SPACE}+|{_SPACE}+$"
+# Characters that count as white space around a line: ASCII tab, newline,
+# vertical tab, form feed, carriage return, the separators 0x1C-0x1F, space,
+# NEL, no-break space and the other Unicode space separators.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+BYTE_ORDER_MARK = "\ufeff"
 _OFFSET_SUFFIX = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
 
 _TYPED_SCHEMA = T.StructType(list(JSON_EVENT_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
@@ -38,7 +43,8 @@ _JSON_OPTIONS = {
 
 def strip_text(text: Column) -> Column:
     """Drop a leading byte-order mark and the white space around a text."""
-    return F.regexp_replace(F.regexp_replace(text, r"^\x{FEFF}", ""), _OUTER_SPACE, "")
+    no_bom = F.when(text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 1 << 30)).otherwise(text)
+    return F.btrim(no_bom, F.lit(WHITE_SPACE))
 
 
 def is_blank(text: Column) -> Column:

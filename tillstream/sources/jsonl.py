@@ -17,6 +17,16 @@ def _decoded(lines: DataFrame, text_col: str) -> DataFrame:
     return stripped.withColumn("_parsed", parsed).withColumn("_is_event", is_event)
 
 
+def keep_rows(df: DataFrame, flag: str) -> DataFrame:
+    """Rows whose ``flag`` is true, without re-evaluating the flag's inputs.
+
+    A plain filter on a computed column is pushed below the projection and
+    recomputes its expression (here a JSON parse); exploding a one-element
+    array, or null, selects the rows where the value was computed once.
+    """
+    return df.withColumn("_keep", F.explode(F.when(F.col(flag), F.array(F.lit(True))))).drop("_keep")
+
+
 def decode_lines(lines: DataFrame, text_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Turn text rows into typed event rows; blank and non-event texts give no row.
 
@@ -24,10 +34,8 @@ def decode_lines(lines: DataFrame, text_col: str = "line", keep: list[str] | Non
     (such as file name and line number).  ``event_ts`` is a ``timestamp``.
     """
     keep = keep or []
-    d = _decoded(lines, text_col)
-    return d.filter(F.col("_is_event")).select(
-        *keep, *json_events.event_columns(F.col("_parsed"))
-    )
+    d = keep_rows(_decoded(lines, text_col), "_is_event")
+    return d.select(*keep, *json_events.event_columns(F.col("_parsed")))
 
 
 def scan_jsonl_events(lines: DataFrame) -> DataFrame:
@@ -37,8 +45,8 @@ def scan_jsonl_events(lines: DataFrame) -> DataFrame:
 
 def quarantine_bad_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Lines that are neither blank nor one JSON object, with their columns unchanged."""
-    d = _decoded(lines, text_col)
-    return d.filter((F.col(_TEXT) != F.lit("")) & ~F.col("_is_event")).select(*lines.columns)
+    d = _decoded(lines, text_col).withColumn("_bad", (F.col(_TEXT) != F.lit("")) & ~F.col("_is_event"))
+    return keep_rows(d, "_bad").select(*lines.columns)
 
 
 def classify_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
@@ -54,9 +62,9 @@ def classify_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
 
 def parse_event_times(lines: DataFrame) -> DataFrame:
     """For event lines with a non-null ``event_ts`` field: its text and the instant it names."""
-    d = _decoded(lines, "line")
     text = F.col("_parsed")["event_ts"]
-    return d.filter(F.col("_is_event") & text.isNotNull()).select(
+    d = _decoded(lines, "line").withColumn("_timed", F.col("_is_event") & text.isNotNull())
+    return keep_rows(d, "_timed").select(
         "file_name",
         "line_no",
         text.alias("event_ts_text"),

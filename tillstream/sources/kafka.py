@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import json_events
+from tillstream.sources.jsonl import keep_rows
 from tillstream.schema import EVENT_COLUMNS, EVENT_ID, EVENT_SCHEMA, KEY
 
 # to_json options that keep microseconds and write null fields as JSON null.
@@ -33,9 +34,7 @@ def decode_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     withtext = messages.select(*keep, text.alias("_text"))
     parsed, is_event = json_events.decode_event(F.col("_text"))
     decoded = withtext.select(*keep, parsed.alias("_parsed"), is_event.alias("_is_event"))
-    return decoded.filter(F.col("_is_event")).select(
-        *keep, *json_events.event_columns(F.col("_parsed"))
-    )
+    return keep_rows(decoded, "_is_event").select(*keep, *json_events.event_columns(F.col("_parsed")))
 
 
 def decode_message_payload(messages: DataFrame) -> DataFrame:
