@@ -224,3 +224,21 @@ def test_merge_by_sequence_is_independent_of_batching(spark, small_dir):
     got = sorted(tuple(r) for r in resolve.live_rows(state).select(*EVENT_SCHEMA.names).collect())
     want = sorted(tuple(r) for r in whole.collect())
     assert got == want
+
+
+def test_wall_clock_windows_ignore_session_zone(spark):
+    # Made-up times around a daylight-saving change in New York.
+    times = [datetime(2026, 3, 8, 1, 59, 59), datetime(2026, 3, 8, 3, 0, 1), datetime(2026, 6, 1, 9, 7, 42, 123456),
+             datetime(1969, 12, 31, 23, 58), datetime(1900, 1, 1, 0, 3)]
+    df = spark.createDataFrame([(t,) for t in times], "event_ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [tuple(r) for r in windows.with_window(df, "event_ts", 7).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    epoch = datetime(1970, 1, 1)
+    for ts, start, end in got:
+        micros = (ts - epoch) // __import__("datetime").timedelta(microseconds=1)
+        want = epoch + __import__("datetime").timedelta(microseconds=micros - micros % (7 * 60_000_000))
+        assert start == want and (end - start).total_seconds() == 420

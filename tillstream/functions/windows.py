@@ -18,20 +18,24 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 
-def _ntz_epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
-
 def is_ntz(df: DataFrame, column: str) -> bool:
     """True if ``column`` of ``df`` is ``timestamp_ntz`` (wall-clock time)."""
     return isinstance(df.schema[column].dataType, T.TimestampNTZType)
 
 
 def epoch_micros(ts: Column, ntz: bool) -> Column:
-    """Microseconds since 1970-01-01 00:00 (UTC for ``timestamp``, wall clock for NTZ)."""
-    if ntz:
-        return F.timestamp_diff("MICROSECOND", _ntz_epoch(), ts)
-    return F.unix_micros(ts)
+    """Microseconds since 1970-01-01 00:00 (UTC for ``timestamp``, wall clock for NTZ).
+
+    A wall-clock time is decomposed into its date and time-of-day parts,
+    which Spark reads without any time zone; functions such as
+    ``timestamp_diff`` would first convert it through the session zone.
+    """
+    if not ntz:
+        return F.unix_micros(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = days * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    fraction = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return whole * 1_000_000 + fraction
 
 
 def window_start(ts: Column, minutes: int, ntz: bool) -> Column:

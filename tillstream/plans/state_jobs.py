@@ -47,9 +47,16 @@ def refresh_metrics_table(spark: SparkSession, folder: str, minutes: int = 5) ->
     return storage.read_latest(spark, root)
 
 
-def merge_into_state_table(spark: SparkSession, state_root: str, changes: DataFrame, version: int) -> DataFrame:
-    """Merge a batch into the newest snapshot below ``version`` and write ``version``."""
-    previous = storage.read_latest(spark, state_root, below=version)
+def merge_into_state_table(
+    spark: SparkSession, state_root: str, changes: DataFrame, version: int, previous: DataFrame | None = None
+) -> DataFrame:
+    """Merge a batch into a snapshot and write the result as ``version``.
+
+    The snapshot merged into is ``previous`` if given, else the newest
+    complete version below ``version``; it is never overwritten.
+    """
+    if previous is None:
+        previous = storage.read_latest(spark, state_root, below=version)
     snapshot = merge.merge_by_sequence(previous, changes)
     storage.write_version(snapshot, state_root, version)
     return storage.read_version(spark, state_root, version)
@@ -58,8 +65,9 @@ def merge_into_state_table(spark: SparkSession, state_root: str, changes: DataFr
 def merge_changes_into_state(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the change log into the stored snapshot by sequence; a new snapshot with tombstones."""
     root = storage.work_dir(spark, "state")
-    storage.write_version(tables.read_state(spark, folder).select(*STATE_COLUMNS), root, 0)
-    return merge_into_state_table(spark, root, tables.read_changes(spark, folder), 1).select(*EVENT_COLUMNS)
+    stored = tables.read_state(spark, folder)
+    merged = merge_into_state_table(spark, root, tables.read_changes(spark, folder), 0, previous=stored)
+    return merged.select(*EVENT_COLUMNS)
 
 
 def _merged_state(spark: SparkSession, folder: str) -> DataFrame:
