@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.resolve import is_void, latest_per_key, pick_one_per_key, valid_changes
-from tillstream.schema import EVENT_COLUMNS, EVENT_ID, SEQ, STATE_COLUMNS
+from tillstream.schema import EVENT_COLUMNS, EVENT_ID, KEY, SEQ, STATE_COLUMNS
 
 _BATCH = "_batch_order"
 
@@ -55,3 +55,25 @@ def merge_by_arrival(state: DataFrame | None, changes: DataFrame, batch_col: str
     order = [F.col(_BATCH).desc_nulls_last(), F.col(SEQ).desc(), F.col(EVENT_ID).asc_nulls_last()]
     final = pick_one_per_key(rows, order)
     return final.filter(~is_void()).select(*STATE_COLUMNS)
+
+
+def touched_keys(changes: DataFrame) -> DataFrame:
+    """Distinct keys that have at least one valid change in ``changes``."""
+    return valid_changes(changes).select(KEY).distinct()
+
+
+def merge_touched_by_sequence(state: DataFrame, changes: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sequence merge that ranks only the keys a batch touches.
+
+    ``keys`` holds the batch's distinct keys and must be small enough to
+    broadcast (the caller checks its size).  State rows of other keys pass
+    through a broadcast anti join, so the state is scanned but not shuffled.
+    Returns ``(snapshot, old_rows, new_rows)``: the full new snapshot, and the
+    touched keys' rows before and after the merge.
+    """
+    small = F.broadcast(keys)
+    untouched = _event_rows(state).join(small, KEY, "left_anti")
+    old_rows = _event_rows(state).join(small, KEY, "left_semi")
+    new_rows = latest_per_key(old_rows.unionByName(_event_rows(valid_changes(changes)))).select(*EVENT_COLUMNS)
+    snapshot = untouched.unionByName(new_rows).select(*STATE_COLUMNS)
+    return snapshot, old_rows, new_rows

@@ -183,3 +183,36 @@ def restatement_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         "count_before",
         "count_after",
     )
+
+
+def restate_touched_buckets(
+    previous: DataFrame,
+    state: DataFrame,
+    old_rows: DataFrame,
+    new_rows: DataFrame,
+    minutes: int = 5,
+) -> DataFrame:
+    """New metrics table after a merge, recomputing only the buckets it can have changed.
+
+    ``previous`` is the published metrics table before the merge, ``state``
+    the merged snapshot, and ``old_rows`` / ``new_rows`` the touched keys'
+    rows before and after.  The affected buckets are the old buckets of the
+    touched keys (a sale can leave a window or be voided) and their new
+    buckets; they number at most twice the touched keys, so they are
+    broadcast.  Other published rows are kept as they are.
+    """
+    ntz = windows.is_ntz(state, EVENT_TS)
+
+    def buckets_of(rows: DataFrame) -> DataFrame:
+        live = live_rows(rows).filter(F.col(EVENT_TS).isNotNull())
+        return live.select(windows.window_start(F.col(EVENT_TS), minutes, ntz).alias("window_start"), STORE)
+
+    affected = F.broadcast(buckets_of(old_rows).unionByName(buckets_of(new_rows)).distinct())
+    in_affected = (F.col("window_start") == F.col("_aw")) & F.col(STORE).eqNullSafe(F.col("_as"))
+    aff = affected.select(F.col("window_start").alias("_aw"), F.col(STORE).alias("_as"))
+    kept = previous.join(aff, in_affected, "left_anti")
+    candidates = live_rows(state).filter(F.col(EVENT_TS).isNotNull()).withColumn(
+        "window_start", windows.window_start(F.col(EVENT_TS), minutes, ntz)
+    )
+    rows = candidates.join(aff, in_affected, "left_semi").drop("window_start")
+    return kept.unionByName(windowed_sales_metrics(rows, minutes))
