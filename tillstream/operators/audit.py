@@ -17,7 +17,6 @@ from tillstream.operators.resolve import (
     first_per_key,
     is_void,
     latest_per_key,
-    pick_one_per_key,
     valid_changes,
 )
 from tillstream.schema import (

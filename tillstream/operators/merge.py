@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.resolve import is_void, latest_per_key, pick_one_per_key, valid_changes
-from tillstream.schema import EVENT_COLUMNS, EVENT_ID, KEY, SEQ, STATE_COLUMNS
+from tillstream.operators.resolve import is_void, latest_per_key, newest_first, pick_one_per_key, valid_changes
+from tillstream.schema import EVENT_COLUMNS, KEY, STATE_COLUMNS
 
 _BATCH = "_batch_order"
 
@@ -52,7 +52,7 @@ def merge_by_arrival(state: DataFrame | None, changes: DataFrame, batch_col: str
     if state is not None:
         start = _event_rows(state.filter(~is_void())).withColumn(_BATCH, F.lit(None).cast(batch.schema[_BATCH].dataType))
         rows = start.unionByName(batch)
-    order = [F.col(_BATCH).desc_nulls_last(), F.col(SEQ).desc(), F.col(EVENT_ID).asc_nulls_last()]
+    order = [F.col(_BATCH).desc_nulls_last()] + newest_first(rows.columns)
     final = pick_one_per_key(rows, order)
     return final.filter(~is_void()).select(*STATE_COLUMNS)
 

@@ -22,7 +22,7 @@ from tillstream.schema import DELETE, EVENT_ID, KEY, OP, SEQ
 _RANK = "_rank"
 # Columns used, when present, to make the pick deterministic among rows that
 # tie on sequence and event id (repeated deliveries of one event).
-_TAIL = ["op", "event_ts", "store_id", "product_id", "quantity", "unit_price", "payment_type"]
+TIE_COLUMNS = ["op", "event_ts", "store_id", "product_id", "quantity", "unit_price", "payment_type"]
 
 
 def valid_changes(df: DataFrame) -> DataFrame:
@@ -48,14 +48,14 @@ def is_void(op: Column | None = None) -> Column:
 def newest_first(columns: list[str]) -> list[Column]:
     """Winner order within a key: highest sequence, then smallest event id."""
     order = [F.col(SEQ).desc(), F.col(EVENT_ID).asc_nulls_last()]
-    order += [F.col(c).asc_nulls_last() for c in _TAIL if c in columns and c != SEQ]
+    order += [F.col(c).asc_nulls_last() for c in TIE_COLUMNS if c in columns and c != SEQ]
     return order
 
 
 def oldest_first(columns: list[str]) -> list[Column]:
     """First-change order within a key: lowest sequence, then smallest event id."""
     order = [F.col(SEQ).asc(), F.col(EVENT_ID).asc_nulls_last()]
-    order += [F.col(c).asc_nulls_last() for c in _TAIL if c in columns and c != SEQ]
+    order += [F.col(c).asc_nulls_last() for c in TIE_COLUMNS if c in columns and c != SEQ]
     return order
 
 

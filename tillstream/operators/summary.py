@@ -14,7 +14,6 @@ from tillstream.schema import (
     KEY,
     KNOWN_OPS,
     OP,
-    SEQ,
     STORE,
 )
 

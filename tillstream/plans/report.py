@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions import money
 from tillstream.operators import audit, metrics, resolve, summary
 from tillstream.schema import EVENT_COLUMNS, KEY, OP
 from tillstream.sources import jsonl, storage, tables
