@@ -51,6 +51,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under a temporary name and rename it into place."""
+    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+    write_text(spark, tmp, text)
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, False)
+    _, tp = _fs_and_path(spark, tmp)
+    if not fs.rename(tp, p):
+        raise IOError(f"could not publish {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
