@@ -242,3 +242,26 @@ def test_wall_clock_windows_ignore_session_zone(spark):
         micros = (ts - epoch) // __import__("datetime").timedelta(microseconds=1)
         want = epoch + __import__("datetime").timedelta(microseconds=micros - micros % (7 * 60_000_000))
         assert start == want and (end - start).total_seconds() == 420
+
+
+def test_failfast_decoding_raises_on_bad_text(spark):
+    from tillstream.sources import jsonl
+
+    # Made-up lines: one event, one blank line and one junk line.
+    rows = [("f", 1, '{"event_id": "E1", "transaction_id": "T1", "op": "INSERT", "op_seq": 1}'), ("f", 2, "  "), ("f", 3, "PING")]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    assert jsonl.decode_lines(df, keep=["line_no"]).count() == 1
+    with pytest.raises(Exception):
+        jsonl.decode_lines(df, keep=["line_no"], mode="FAILFAST").collect()
+    assert jsonl.decode_lines(df.filter("line_no < 3"), keep=["line_no"], mode="FAILFAST").count() == 1
+
+
+def test_merge_into_needs_a_merge_capable_table(spark):
+    # Parquet tables do not accept MERGE INTO; the call must fail loudly, not silently.
+    df = changes(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 1.0)])
+    spark.sql("CREATE TABLE IF NOT EXISTS merge_target_plain (x INT) USING parquet")
+    try:
+        with pytest.raises(Exception):
+            merge.merge_into_table(df, "merge_target_plain")
+    finally:
+        spark.sql("DROP TABLE IF EXISTS merge_target_plain")

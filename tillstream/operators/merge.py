@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.resolve import is_void, latest_per_key, newest_first, pick_one_per_key, valid_changes
-from tillstream.schema import EVENT_COLUMNS, KEY, STATE_COLUMNS
+from tillstream.schema import EVENT_COLUMNS, EVENT_ID, KEY, SEQ, STATE_COLUMNS
 
 _BATCH = "_batch_order"
 
@@ -77,3 +77,32 @@ def merge_touched_by_sequence(state: DataFrame, changes: DataFrame, keys: DataFr
     new_rows = latest_per_key(old_rows.unionByName(_event_rows(valid_changes(changes)))).select(*EVENT_COLUMNS)
     snapshot = untouched.unionByName(new_rows).select(*STATE_COLUMNS)
     return snapshot, old_rows, new_rows
+
+
+def merge_into_table(winners: DataFrame, table: str) -> None:
+    """Apply resolved batch winners to a merge-capable table with ``MERGE INTO``, by sequence.
+
+    For deployments whose state lives in a table format that supports
+    row-level merges (a DataSource V2 table accepting ``MERGE INTO``): a row
+    replaces the stored one only if it ranks higher (a higher sequence, or an
+    equal one with a smaller event id); rows of new keys are inserted,
+    DELETE winners included as tombstones.  Only the touched rows are
+    rewritten instead of the whole snapshot.  ``winners`` must hold one row
+    per key (see :func:`latest_per_key`).
+    """
+    src, dst = F.col(f"source.{SEQ}"), F.col(f"{table}.{SEQ}")
+    outranks = (src > dst) | (
+        (src == dst)
+        & F.col(f"source.{EVENT_ID}").isNotNull()
+        & (F.col(f"{table}.{EVENT_ID}").isNull() | (F.col(f"source.{EVENT_ID}") < F.col(f"{table}.{EVENT_ID}")))
+    )
+    (
+        winners.select(*STATE_COLUMNS)
+        .alias("source")
+        .mergeInto(table, F.col(f"source.{KEY}") == F.col(f"{table}.{KEY}"))
+        .whenMatched(outranks)
+        .updateAll()
+        .whenNotMatched()
+        .insertAll()
+        .merge()
+    )

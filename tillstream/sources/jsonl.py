@@ -27,14 +27,28 @@ def keep_rows(df: DataFrame, flag: str) -> DataFrame:
     return df.withColumn("_keep", F.explode(F.when(F.col(flag), F.array(F.lit(True))))).drop("_keep")
 
 
-def decode_lines(lines: DataFrame, text_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+def decode_lines(
+    lines: DataFrame, text_col: str = "line", keep: list[str] | None = None, mode: str = "PERMISSIVE"
+) -> DataFrame:
     """Turn text rows into typed event rows; blank and non-event texts give no row.
 
     ``keep`` names input columns carried in front of the ten event fields
     (such as file name and line number).  ``event_ts`` is a ``timestamp``.
+    With ``mode="FAILFAST"`` a non-blank text that is not an event fails the
+    query instead of being skipped.
     """
     keep = keep or []
-    d = keep_rows(_decoded(lines, text_col), "_is_event")
+    d = _decoded(lines, text_col)
+    if mode.upper() == "FAILFAST":
+        bad = (F.col(_TEXT) != F.lit("")) & ~F.col("_is_event")
+        d = d.withColumn(
+            "_is_event",
+            F.when(bad, F.raise_error(F.concat(F.lit("malformed event text: "), F.substring(F.col(_TEXT), 1, 200))))
+            .otherwise(F.col("_is_event")),
+        )
+    elif mode.upper() != "PERMISSIVE":
+        raise ValueError("mode must be PERMISSIVE or FAILFAST")
+    d = keep_rows(d, "_is_event")
     return d.select(*keep, *json_events.event_columns(F.col("_parsed")))
 
 
