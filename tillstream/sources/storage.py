@@ -82,6 +82,20 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the files directly under ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().toString() for s in fs.listStatus(p) if s.isFile()]
+
+
+def set_modification_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time (file stream sources take files oldest first)."""
+    fs, p = _fs_and_path(spark, path)
+    fs.setTimes(p, int(epoch_millis), -1)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this code wrote itself (callers never pass user paths)."""
     fs, p = _fs_and_path(spark, path)
