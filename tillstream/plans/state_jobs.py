@@ -9,11 +9,11 @@ short lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators import merge, metrics, replay, resolve
-from tillstream.schema import EVENT_COLUMNS, STATE_COLUMNS
+from tillstream.schema import EVENT_COLUMNS, KEY, STATE_COLUMNS
 from tillstream.sources import storage, tables
 
 
@@ -87,11 +87,24 @@ def metrics_restatement_diff(spark: SparkSession, folder: str, minutes: int = 5)
 
 
 def write_state_history(history: DataFrame, root: str) -> None:
-    """Write per-batch state rows partitioned by batch: the snapshot delta of each batch."""
-    history.repartition(replay.BATCH).write.mode("overwrite").partitionBy(replay.BATCH).parquet(root)
+    """Write each batch's changed state rows (its snapshot delta), sorted by batch.
+
+    Files are sorted by batch within themselves, so row-group statistics
+    let a reader of "the state as of batch b" skip later batches.
+    """
+    history.sortWithinPartitions(replay.BATCH, KEY).write.mode("overwrite").parquet(root)
+
+
+def state_as_of(spark: SparkSession, root: str, batch_start) -> DataFrame:
+    """The state snapshot after ``batch_start``: each key's newest history row up to it."""
+    batch = F.col(replay.BATCH)
+    # Rows of the stored starting snapshot carry no batch and precede all batches.
+    rows = spark.read.parquet(root).filter(batch.isNull() | (batch <= F.lit(batch_start)))
+    w = Window.partitionBy(KEY).orderBy(batch.desc_nulls_last())
+    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", replay.BATCH)
 
 
-def merge_state_by_sequence(spark: SparkSession, folder: str) -> DataFrame:
+def merge_state_by_sequence(spark: SparkSession, folder: str, history_root: str | None = None) -> DataFrame:
     """Apply arrival-hour batches to the stored state, highest sequence winning.
 
     Each batch's changed rows (tombstones included) are written as that
@@ -101,8 +114,15 @@ def merge_state_by_sequence(spark: SparkSession, folder: str) -> DataFrame:
     state = tables.read_state(spark, folder).select(*STATE_COLUMNS)
     changes = replay.with_arrival_batch(tables.read_changes(spark, folder))
     history = replay.sequence_history(changes.select(*EVENT_COLUMNS, replay.BATCH), initial_state=state)
-    root = storage.work_dir(spark, "state_history")
-    write_state_history(history.select(replay.BATCH, *STATE_COLUMNS), root)
+    root = history_root or storage.work_dir(spark, "state_history")
+    # The stored snapshot goes in first (as the oldest batch), then every batch's changed rows.
+    first = F.lit(None).cast("timestamp")
+    write_state_history(
+        state.select(first.alias(replay.BATCH), *STATE_COLUMNS).unionByName(
+            history.select(replay.BATCH, *STATE_COLUMNS)
+        ),
+        root,
+    )
     final = merge.merge_by_sequence(state, changes)
     return resolve.live_rows(final).select(*EVENT_COLUMNS)
 
@@ -113,7 +133,7 @@ def merge_state_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     changes = replay.with_arrival_batch(tables.read_changes(spark, folder))
     winners = replay.batch_winners(changes.select(*EVENT_COLUMNS, replay.BATCH))
     root = storage.work_dir(spark, "state_history_by_arrival")
-    winners.select(replay.BATCH, *STATE_COLUMNS).repartition(replay.BATCH).write.mode("overwrite").partitionBy(replay.BATCH).parquet(root)
+    write_state_history(winners.select(replay.BATCH, *STATE_COLUMNS), root)
     final = merge.merge_by_arrival(state, changes, replay.BATCH)
     return final.select(*EVENT_COLUMNS)
 
