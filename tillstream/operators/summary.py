@@ -130,3 +130,25 @@ def bucket_revenue_quantiles(buckets: DataFrame, accuracy: int = 10_000) -> Data
     return buckets.groupBy(STORE).agg(
         F.count(F.lit(1)).alias("buckets"), q.alias("_q")
     ).select(STORE, "buckets", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+
+
+def late_changes_by_store(changes: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per store and day of the change time: changes that arrived after their window closed.
+
+    A change is late when its arrival instant is after the end of the
+    tumbling window of its change time (read as UTC).  ``max_lateness_s`` is
+    the largest such gap in seconds (null when nothing was late).  Rows
+    without a change time are left out; repeated deliveries count.
+    """
+    ntz = windows.is_ntz(changes, EVENT_TS)
+    start = windows.window_start(F.col(EVENT_TS), minutes, ntz)
+    end_micros = windows.epoch_micros(start, ntz) + F.lit(int(minutes) * windows.MICROS_PER_MINUTE)
+    lateness = (F.unix_micros(F.col(ARRIVAL_TS)) - end_micros).cast("double") / F.lit(1_000_000.0)
+    rows = changes.filter(F.col(EVENT_TS).isNotNull()).select(
+        STORE, F.to_date(F.col(EVENT_TS)).alias("change_date"), lateness.alias("_late")
+    )
+    return rows.groupBy(STORE, "change_date").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("_late") > 0).alias("late_changes"),
+        F.max(F.when(F.col("_late") > 0, F.col("_late"))).alias("max_lateness_s"),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.windows import with_window
 from tillstream.operators import audit, metrics, resolve, summary
 from tillstream.schema import EVENT_COLUMNS, EVENT_ID, KEY, OP
 from tillstream.sources import tables
@@ -117,12 +118,15 @@ def validate_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_tumbling_window(spark: SparkSession, folder: str, minutes: int = 5) -> DataFrame:
     """Every change row with the bounds of its tumbling window; rows without time kept."""
-    from tillstream.functions.windows import with_window
-
     rows = _changes(spark, folder).select(EVENT_ID, "event_ts")
     return with_window(rows, "event_ts", minutes)
 
 
+def late_changes_by_store(spark: SparkSession, folder: str, minutes: int = 5) -> DataFrame:
+    """Per store and day: changes that arrived after their window closed, and the worst delay."""
+    return summary.late_changes_by_store(_changes(spark, folder), minutes)
+
+
 def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every corrected key's change history beside its resolved quantity."""
     return audit.correction_audit(_changes(spark, folder))
