@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import windows
+from tillstream.sources import storage
 from tillstream.operators.resolve import (
     first_per_key,
     is_void,
@@ -60,11 +61,13 @@ def correction_audit(changes: DataFrame) -> DataFrame:
     )
 
 
-def first_correction_history(changes: DataFrame) -> DataFrame:
+def first_correction_history(changes: DataFrame, work_root: str | None = None) -> DataFrame:
     """History of the key of the first correction (smallest event id among valid UPDATEs).
 
     The example key is found with a top-1 and joined back as a one-row
-    broadcast; positions number that key's distinct changes by sequence.
+    broadcast; positions number that key's distinct changes by sequence
+    with :func:`number_in_order`, which writes them once under ``work_root``
+    (by default a fresh folder under the checkpoint folder).
     """
     first = (
         valid_changes(changes)
@@ -77,15 +80,42 @@ def first_correction_history(changes: DataFrame) -> DataFrame:
         F.broadcast(first), KEY, "left_semi"
     )
     resolved = resolved_quantity(changes.join(F.broadcast(first), KEY, "left_semi"))
-    w = Window.partitionBy(KEY).orderBy(F.col(SEQ).asc(), F.col(EVENT_ID).asc_nulls_last())
+    order = [F.col(SEQ).asc(), F.col(EVENT_ID).asc_nulls_last()] + [
+        F.col(c).asc_nulls_last() for c in (OP, QUANTITY, EVENT_TS)
+    ]
+    numbered = number_in_order(history, order, work_root)
     return (
-        history.withColumn("position", F.row_number().over(w).cast("int"))
+        numbered.withColumn("position", F.col("position").cast("int"))
         .join(resolved, KEY, "left")
         .select(KEY, "position", EVENT_ID, OP, SEQ, QUANTITY, EVENT_TS, "resolved_quantity")
         .orderBy("position")
     )
 
 
+def number_in_order(df: DataFrame, order: list, work_root: str | None = None) -> DataFrame:
+    """Add ``position`` = 1, 2, ... in ``order`` over all rows, without gathering them.
+
+    The rows are range-partitioned and sorted, tagged with their partition
+    and written once (so every later step sees the same partitions); each
+    partition numbers its own rows, and a prefix sum over the per-partition
+    counts (one row per partition) gives each partition's offset.
+    """
+    spark = df.sparkSession
+    path = work_root or storage.work_dir(spark, "numbering")
+    df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).write.mode("overwrite").parquet(path)
+    table = spark.read.parquet(path)
+    local = table.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = table.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: a single ordered window over it is small.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        local.join(F.broadcast(offsets), "_pid")
+        .withColumn("position", F.col("_offset") + F.col("_local"))
+        .drop("_pid", "_local", "_offset")
+    )
+
+
 def stale_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Distinct valid changes that lose to the stored state row of their key."""
     c = distinct_valid_changes(changes, [EVENT_ID, KEY, OP, SEQ])
@@ -137,15 +167,15 @@ def redelivered_events(changes: DataFrame) -> DataFrame:
 def op_seq_ties(changes: DataFrame) -> DataFrame:
     """Keys whose highest sequence is carried by two or more distinct events.
 
-    ``rank() == 1`` keeps every row at a key's highest sequence and is
-    planned with a partial group limit before the shuffle; the following
-    aggregation on (key, sequence) reuses the key partitioning.
+    The top sequence per key is an aggregate (partial on the map side); rows
+    at it are counted per (key, sequence) with a two-phase distinct count,
+    so no key's rows are gathered in one place even when it is very large.
     """
     valid = valid_changes(changes.select(KEY, OP, SEQ, EVENT_ID))
-    w = Window.partitionBy(KEY).orderBy(F.col(SEQ).desc())
-    top = valid.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1)
+    top = valid.groupBy(KEY).agg(F.max(SEQ).alias(SEQ))
+    at_top = valid.join(top, [KEY, SEQ], "left_semi")
     return (
-        top.groupBy(KEY, SEQ)
+        at_top.groupBy(KEY, SEQ)
         .agg(F.count_distinct(EVENT_ID).alias("events"), F.min(EVENT_ID).alias("winner_event_id"))
         .filter(F.col("events") >= 2)
     )
