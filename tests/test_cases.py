@@ -273,3 +273,15 @@ def test_number_in_order_spans_partitions(spark, tmp_path):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"))
     got = audit.number_in_order(df.repartition(5), [F.col("v")], str(tmp_path / "n")).collect()
     assert sorted((r["v"], r["position"]) for r in got) == [(v, v + 1) for v in range(5000)]
+
+
+def test_kafka_source_and_sink_name_the_missing_connector(spark):
+    # No broker is contacted: without Spark's Kafka connector both calls must
+    # fail up front with an error that names the missing source.
+    from tillstream.sources import kafka
+
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka.kafka_event_stream(spark, "broker:9092", "pos-events", starting_offsets="earliest")
+    msgs = kafka.encode_messages(changes(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 1.0)]))
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka.publish(msgs, "broker:9092", "pos-events")
