@@ -271,8 +271,9 @@ def test_number_in_order_spans_partitions(spark, tmp_path):
     from tillstream.operators import audit
 
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"))
-    got = audit.number_in_order(df.repartition(5), [F.col("v")], str(tmp_path / "n")).collect()
-    assert sorted((r["v"], r["position"]) for r in got) == [(v, v + 1) for v in range(5000)]
+    for limit in (0, 10_000):
+        got = audit.number_in_order(df.repartition(5), [F.col("v")], str(tmp_path / f"n{limit}"), limit).collect()
+        assert sorted((r["v"], r["position"]) for r in got) == [(v, v + 1) for v in range(5000)]
 
 
 def test_kafka_source_and_sink_name_the_missing_connector(spark):

@@ -122,3 +122,14 @@ def test_parse_event_times_honours_offsets(spark):
     assert utc[4] == "2026-06-01T14:00:00"
     assert utc[5] is None
     assert utc[7] == "1969-12-31T23:58:00"
+
+
+def test_report_document_figures(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    lines = tables.read_event_lines(spark, folder)
+    doc = report.render_report(lines, work_root=str(tmp_path / "lines"))
+    figures = report.offline_cdc_report(spark, folder).first()
+    assert f"- unique transaction_ids seen: {figures['keys_seen']}" in doc
+    assert f"- total windows produced: {figures['metric_rows']}" in doc
+    assert f"- total revenue across all windows: ${figures['total_revenue']:,.2f}" in doc
+    assert doc.count("\n| 20") >= 10 + 5

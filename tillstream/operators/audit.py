@@ -92,14 +92,20 @@ def first_correction_history(changes: DataFrame, work_root: str | None = None) -
     )
 
 
-def number_in_order(df: DataFrame, order: list, work_root: str | None = None) -> DataFrame:
-    """Add ``position`` = 1, 2, ... in ``order`` over all rows, without gathering them.
-
-    The rows are range-partitioned and sorted, tagged with their partition
-    and written once (so every later step sees the same partitions); each
+def number_in_order(
+    df: DataFrame, order: list, work_root: str | None = None, single_task_limit: int = 100_000
+) -> DataFrame:
+    """Add ``position`` = 1, 2, ... in ``order`` over all rows.
+
+    The rows are counted first.  Up to ``single_task_limit`` rows are
+    numbered by one ordered window (a bounded amount for one task).  Larger
+    inputs are range-partitioned and sorted, tagged with their partition and
+    written once (so every later step sees the same partitions); each
     partition numbers its own rows, and a prefix sum over the per-partition
     counts (one row per partition) gives each partition's offset.
     """
+    if df.count() <= single_task_limit:
+        return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
     spark = df.sparkSession
     path = work_root or storage.work_dir(spark, "numbering")
     df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).write.mode("overwrite").parquet(path)

@@ -20,9 +20,13 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return jsonl.classify_lines(lines)
 
 
-def report_summary(lines: DataFrame, minutes: int = 5) -> DataFrame:
-    """One row of report figures from a lines table (file_name, line_no, line)."""
-    classified = classified_lines(lines)
+def report_summary(lines: DataFrame, minutes: int = 5, classified: DataFrame | None = None) -> DataFrame:
+    """One row of report figures from a lines table (file_name, line_no, line).
+
+    ``classified`` may pass the already classified lines (see
+    :func:`classified_lines`) so they are not decoded again.
+    """
+    classified = classified if classified is not None else classified_lines(lines)
     events = classified.filter(F.col("kind") == "event").select(*EVENT_COLUMNS)
     accepted = resolve.valid_changes(events)
     raw = classified.agg(
@@ -74,12 +78,19 @@ def _cell(v) -> str:
     return str(v)
 
 
-def render_report(lines: DataFrame, minutes: int = 5) -> str:
-    """The report as Markdown: raw counts, resolution, example correction, totals, windows."""
-    classified = classified_lines(lines)
+def render_report(lines: DataFrame, minutes: int = 5, work_root: str | None = None) -> str:
+    """The report as Markdown: raw counts, resolution, example correction, totals, windows.
+
+    The lines are decoded once into a table under ``work_root`` (by default
+    a fresh folder under the checkpoint folder); every figure reads it.
+    """
+    spark = lines.sparkSession
+    path = work_root or storage.work_dir(spark, "report_lines")
+    classified_lines(lines).write.mode("overwrite").parquet(path)
+    classified = spark.read.parquet(path)
     events = classified.filter(F.col("kind") == "event").select(*EVENT_COLUMNS)
     accepted = resolve.valid_changes(events)
-    figures = report_summary(lines, minutes).first()
+    figures = report_summary(lines, minutes, classified).first()
     per_op = summary.op_counts(events).collect()
     table = metrics.windowed_sales_metrics(resolve.live_rows(resolve.latest_per_key(accepted)), minutes)
     first = metrics.first_windows(table, 10).collect()
