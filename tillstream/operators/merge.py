@@ -57,6 +57,21 @@ def merge_by_arrival(state: DataFrame | None, changes: DataFrame, batch_col: str
     return final.filter(~is_void()).select(*STATE_COLUMNS)
 
 
+def merge_batch_by_arrival(state: DataFrame | None, winners: DataFrame, broadcast_keys: bool) -> DataFrame:
+    """One batch under the arrival rule: its winners replace their keys, voids remove them.
+
+    ``winners`` holds one resolved row per key of the batch.  The state keeps
+    every key the batch does not touch (an anti join, broadcasting the
+    batch's keys when the caller has checked they are few).
+    """
+    keys = winners.select(KEY)
+    upserts = winners.filter(~is_void()).select(*STATE_COLUMNS)
+    if state is None:
+        return upserts
+    kept = _event_rows(state).join(F.broadcast(keys) if broadcast_keys else keys, KEY, "left_anti")
+    return kept.select(*STATE_COLUMNS).unionByName(upserts)
+
+
 def touched_keys(changes: DataFrame) -> DataFrame:
     """Distinct keys that have at least one valid change in ``changes``."""
     return valid_changes(changes).select(KEY).distinct()
