@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions import windows
+from tillstream.functions import money, windows
 from tillstream.sources import storage
 from tillstream.operators.resolve import (
     first_per_key,
@@ -277,3 +277,37 @@ def _select_keys(df: DataFrame, transaction_ids: DataFrame | Iterable[str]) -> D
     if not ids:
         return df.limit(0)
     return df.filter(F.col(KEY).isin(*ids))
+
+
+def correction_impact_by_store(changes: DataFrame) -> DataFrame:
+    """Per store: how much corrections and voids changed revenue against the first recorded sale.
+
+    A key counts when one of its valid changes is exactly ``UPDATE``.  Its
+    original revenue is its first change's quantity times price, its resolved
+    revenue its winner's (zero once voided); both are exact sums rounded
+    half-up to cents per store.  The store is the winner's.
+    """
+    narrow = changes.select(*EVENT_COLUMNS)
+    corrected = valid_changes(narrow).filter(F.col(OP) == F.lit("UPDATE")).select(KEY).distinct()
+    first = first_per_key(narrow).select(KEY, money.exact_amount(F.col(QUANTITY), F.col("unit_price")).alias("_orig"))
+    final = latest_per_key(narrow).select(
+        KEY,
+        STORE,
+        (~is_void()).alias("_live"),
+        F.when(~is_void(), money.exact_amount(F.col(QUANTITY), F.col("unit_price"))).alias("_res"),
+    )
+    keyed = final.join(corrected, KEY, "left_semi").join(first, KEY, "inner")
+    per_store = keyed.groupBy(STORE).agg(
+        F.count(F.lit(1)).alias("corrected_keys"),
+        F.count_if(~F.col("_live")).alias("voided_keys"),
+        money.to_cents(F.coalesce(F.sum("_orig"), F.lit(0))).alias("_o"),
+        money.to_cents(F.coalesce(F.sum("_res"), F.lit(0))).alias("_r"),
+    )
+    return per_store.select(
+        STORE,
+        "corrected_keys",
+        "voided_keys",
+        F.col("_o").cast("double").alias("original_revenue"),
+        F.col("_r").cast("double").alias("resolved_revenue"),
+        (F.col("_r") - F.col("_o")).cast("double").alias("revenue_change"),
+    )

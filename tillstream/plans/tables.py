@@ -215,3 +215,8 @@ def refresh_metrics_view(spark: SparkSession, folder: str, minutes: int = 5) ->
 def quarantine_invalid_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows with a null key, operation or sequence, with the first null as reason."""
     return resolve.quarantine_invalid(_changes(spark, folder))
+
+
+def correction_impact_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store: corrected keys and the revenue change corrections and voids made."""
+    return audit.correction_impact_by_store(_changes(spark, folder))
