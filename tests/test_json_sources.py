@@ -109,12 +109,13 @@ def test_parse_event_times_honours_offsets(spark):
         ("f", 5, '{"event_ts": "not a time"}'),
         ("f", 6, '{"event_ts": null}'),
         ("f", 7, "﻿  {\"event_ts\": \"1969-12-31T23:58:00\"}\r"),
+        ("f", 8, '{"event_ts": "2026-06-01T09:00+02:00"}'),
     ]
     from tillstream.sources import jsonl
 
     df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     got = {r["line_no"]: r for r in jsonl.parse_event_times(df).collect()}
-    assert sorted(got) == [1, 2, 3, 4, 5, 7]
+    assert sorted(got) == [1, 2, 3, 4, 5, 7, 8]
     utc = {k: (r["event_ts"].isoformat() if r["event_ts"] else None) for k, r in got.items()}
     assert utc[1] == "2026-06-01T07:00:00"
     assert utc[2] == "2026-06-01T09:00:00"
@@ -122,6 +123,7 @@ def test_parse_event_times_honours_offsets(spark):
     assert utc[4] == "2026-06-01T14:00:00"
     assert utc[5] is None
     assert utc[7] == "1969-12-31T23:58:00"
+    assert utc[8] == "2026-06-01T07:00:00"
 
 
 def test_report_document_figures(spark, data_root, tmp_path):

@@ -28,6 +28,7 @@ WHITE_SPACE = (
 )
 BYTE_ORDER_MARK = "\ufeff"
 _OFFSET_SUFFIX = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
+_MINUTES_ONLY = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=$|[Zz+-])"
 
 _TYPED_SCHEMA = T.StructType(list(JSON_EVENT_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
 _TEXT_SCHEMA = T.StructType(
@@ -53,8 +54,12 @@ def is_blank(text: Column) -> Column:
 
 
 def parse_event_time(text: Column) -> Column:
-    """Parse ISO-8601 text to a ``timestamp``; no offset means UTC; bad text gives null."""
-    with_zone = F.when(text.rlike(_OFFSET_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    """Parse ISO-8601 text to a ``timestamp``; no offset means UTC; bad text gives null.
+
+    A time given to the minute (``2026-06-01T09:00``) gets zero seconds.
+    """
+    full = F.regexp_replace(text, _MINUTES_ONLY, "$1:00")
+    with_zone = F.when(full.rlike(_OFFSET_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
     return F.try_to_timestamp(with_zone)
 
 
