@@ -311,3 +311,28 @@ def correction_impact_by_store(changes: DataFrame) -> DataFrame:
         F.col("_r").cast("double").alias("resolved_revenue"),
         (F.col("_r") - F.col("_o")).cast("double").alias("revenue_change"),
     )
+
+
+def void_lag_by_store(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per store: voided sales and how long after the sale the void came.
+
+    For each voided key the lag is its winning DELETE's change time minus
+    its first change's time, in seconds (both wall-clock).  Keys with either
+    time missing count as voided but add no lag.  ``p50_lag_s`` and
+    ``p95_lag_s`` are approximate quantiles (rank error at most
+    1/``accuracy`` of the lags); ``max_lag_s`` is exact.
+    """
+    narrow = changes.select(*EVENT_COLUMNS)
+    ntz = windows.is_ntz(narrow, EVENT_TS)
+    voided = latest_per_key(narrow).filter(is_void()).select(KEY, STORE, F.col(EVENT_TS).alias("_void_ts"))
+    first = first_per_key(narrow).select(KEY, F.col(EVENT_TS).alias("_sale_ts"))
+    lag = (
+        windows.epoch_micros(F.col("_void_ts"), ntz) - windows.epoch_micros(F.col("_sale_ts"), ntz)
+    ).cast("double") / F.lit(1_000_000.0)
+    rows = voided.join(first, KEY, "inner").select(STORE, lag.alias("_lag"))
+    q = F.percentile_approx("_lag", [0.5, 0.95], accuracy)
+    return rows.groupBy(STORE).agg(
+        F.count(F.lit(1)).alias("voided_keys"),
+        q.alias("_q"),
+        F.max("_lag").alias("max_lag_s"),
+    ).select(STORE, "voided_keys", F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p95_lag_s"), "max_lag_s")

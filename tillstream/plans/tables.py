@@ -220,3 +220,8 @@ def quarantine_invalid_changes(spark: SparkSession, folder: str) -> DataFrame:
 def correction_impact_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store: corrected keys and the revenue change corrections and voids made."""
     return audit.correction_impact_by_store(_changes(spark, folder))
+
+
+def void_lag_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store: voided sales and how long after the sale their voids came."""
+    return audit.void_lag_by_store(_changes(spark, folder))
