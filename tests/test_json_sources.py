@@ -135,3 +135,28 @@ def test_report_document_figures(spark, data_root, tmp_path):
     assert f"- total windows produced: {figures['metric_rows']}" in doc
     assert f"- total revenue across all windows: ${figures['total_revenue']:,.2f}" in doc
     assert doc.count("\n| 20") >= 10 + 5
+
+
+def test_reading_jsonl_files_matches_lines_table(spark, data_root, tmp_path):
+    from tillstream.sources import jsonl
+
+    # sf0.001 has one text per (file_name, line_no), so it lays out as files exactly.
+    folder = os.path.join(data_root, "sf0.001")
+    table = tables.read_event_lines(spark, folder).collect()
+    files = {}
+    for r in table:
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    out = tmp_path / "landing"
+    out.mkdir()
+    for name, lines in files.items():
+        with open(out / name, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(text for _, text in sorted(lines)) + "\n")
+    with open(out / "notes.txt", "w") as f:
+        f.write("not an event file\n")
+    read = jsonl.read_jsonl_lines(spark, str(out)).collect()
+    # A byte-order mark and the carriage return before a newline are not content.
+    strip_cr = {(r["file_name"], r["line_no"]): r["line"].lstrip("\ufeff").rstrip("\r") for r in table}
+    got = {(r["file_name"], r["line_no"]): r["line"].lstrip("\ufeff").rstrip("\r") for r in read}
+    assert got == strip_cr
+    events = jsonl.read_jsonl_events(spark, str(out)).count()
+    assert events == ingest.scan_jsonl_events(spark, folder).count()

@@ -102,7 +102,8 @@ def read_jsonl_lines(
             F.lit(None).cast("int").alias("line_no"),
             F.col("value").alias("line"),
         )
-    whole = reader.option("wholetext", "true").text(path)
+    # text() sets its own wholetext option, so it is passed here, not via option().
+    whole = reader.text(path, wholetext=True)
     parts = F.split(F.col("value"), "\n")
     # A final newline ends the last line; it does not start an empty one.
     lines = F.when(
