@@ -286,3 +286,10 @@ def test_kafka_source_and_sink_name_the_missing_connector(spark):
     msgs = kafka.encode_messages(changes(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 1.0)]))
     with pytest.raises(Exception, match="(?i)kafka"):
         kafka.publish(msgs, "broker:9092", "pos-events")
+
+
+def test_absurd_price_does_not_fail_the_job(spark):
+    # Made-up rows: one price far beyond any till, one ordinary.
+    m = metric_rows(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 1, 1e12),
+                            ("E2", "T2", "INSERT", 1, at(9, 2), "S1", 2, 1.25)])
+    assert m[0]["total_revenue"] == 2.5 and m[0]["total_units"] == 3 and m[0]["transaction_count"] == 2

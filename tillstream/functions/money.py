@@ -19,11 +19,17 @@ from pyspark.sql import types as T
 PRICE_TYPE = T.DecimalType(27, 18)
 QUANTITY_TYPE = T.DecimalType(10, 0)
 CENTS = 2
+# Published cents amounts (per bucket or in total).
+CENTS_TYPE = T.DecimalType(38, 2)
 
 
 def exact_price(price: Column) -> Column:
-    """The price as a decimal of its shortest decimal form."""
-    return price.cast(PRICE_TYPE)
+    """The price as a decimal of its shortest decimal form.
+
+    A price too large for the type (a billion or more) becomes null instead
+    of failing the job, so it adds nothing, like a missing price.
+    """
+    return price.try_cast(PRICE_TYPE)
 
 
 def exact_amount(quantity: Column, price: Column) -> Column:

@@ -84,7 +84,7 @@ def daily_store_sales(live: DataFrame, ts_col: str = EVENT_TS) -> DataFrame:
 
 def metrics_totals(metrics: DataFrame) -> DataFrame:
     """One row: number of metrics rows, their revenue and units; zeros when empty."""
-    revenue = F.col("total_revenue").cast(money.PRICE_TYPE)
+    revenue = F.col("total_revenue").cast(money.CENTS_TYPE)
     return metrics.agg(
         F.count(F.lit(1)).alias("metric_rows"),
         F.coalesce(money.to_cents(F.sum(revenue)), F.lit(0)).cast("double").alias("total_revenue"),
