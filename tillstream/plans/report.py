@@ -7,11 +7,12 @@ operation value, ten first windows, five top windows and one key's history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions import money, windows
 from tillstream.operators import audit, metrics, resolve, summary
-from tillstream.schema import EVENT_COLUMNS, KEY, OP
+from tillstream.schema import EVENT_COLUMNS, KEY, OP, QUANTITY, STORE
 from tillstream.sources import jsonl, storage, tables
 
 
@@ -20,45 +21,70 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return jsonl.classify_lines(lines)
 
 
+SUMMARY_SCHEMA = (
+    "events bigint, keys_seen bigint, live_keys bigint, voided_keys bigint, corrections bigint, "
+    "rejected_lines bigint, metric_rows bigint, total_revenue double, total_units bigint"
+)
+
+
 def report_summary(lines: DataFrame, minutes: int = 5, classified: DataFrame | None = None) -> DataFrame:
     """One row of report figures from a lines table (file_name, line_no, line).
 
-    ``classified`` may pass the already classified lines (see
-    :func:`classified_lines`) so they are not decoded again.
+    The lines are decoded once, in one linear plan: the raw counts are
+    observed on the classified lines as they stream past, and the per-key
+    figures come from one aggregation over the key winners, where voided and
+    untimed winners form flagged groups of their own beside the metric
+    buckets.  ``classified`` may pass already classified lines (see
+    :func:`classified_lines`).  The single row is computed when called.
     """
+    spark = lines.sparkSession
     classified = classified if classified is not None else classified_lines(lines)
-    events = classified.filter(F.col("kind") == "event").select(*EVENT_COLUMNS)
-    accepted = resolve.valid_changes(events)
-    raw = classified.agg(
+    raw = Observation("report_raw_counts")
+    is_event = F.col("kind") == "event"
+    observed = classified.observe(
+        raw,
         F.count_if(F.col("kind") == "bad").alias("rejected_lines"),
-        F.count_if((F.col("kind") == "event") & resolve.is_valid()).alias("events"),
-        F.count_if((F.col("kind") == "event") & resolve.is_valid() & (F.col(OP) == "UPDATE")).alias("corrections"),
-    )
-    winners = resolve.latest_per_key(accepted).agg(
-        F.count(F.lit(1)).alias("keys_seen"), F.count_if(~resolve.is_void()).alias("live_keys")
+        F.count_if(is_event & resolve.is_valid()).alias("events"),
+        F.count_if(is_event & resolve.is_valid() & (F.col(OP) == "UPDATE")).alias("corrections"),
     )
-    buckets = metrics.bucket_metrics(resolve.live_rows(resolve.latest_per_key(accepted)), minutes).agg(
-        F.count(F.lit(1)).alias("metric_rows"),
-        F.sum("_revenue_cents").alias("_revenue"),
-        F.sum("total_units").alias("total_units"),
+    accepted = resolve.valid_changes(observed.filter(is_event).select(*EVENT_COLUMNS))
+    winners = resolve.latest_per_key(accepted)
+    ntz = windows.is_ntz(winners, "event_ts")
+    counted = (~resolve.is_void()) & F.col("event_ts").isNotNull()
+    keyed = winners.select(
+        F.when(counted, windows.window_start(F.col("event_ts"), minutes, ntz)).alias("window_start"),
+        F.when(counted, F.col(STORE)).alias(STORE),
+        counted.alias("_counted"),
+        (~resolve.is_void()).alias("_live"),
+        QUANTITY,
+        money.exact_amount(F.col(QUANTITY), F.col("unit_price")).alias("_amount"),
     )
-    stacked = raw.unionByName(winners, allowMissingColumns=True).unionByName(buckets, allowMissingColumns=True)
-    counts = ["events", "keys_seen", "live_keys", "corrections", "rejected_lines", "metric_rows", "total_units"]
-    one = stacked.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
-        F.coalesce(F.sum("_revenue"), F.lit(0)).cast("double").alias("total_revenue"),
+    groups = keyed.groupBy("window_start", STORE, "_counted").agg(
+        F.count(F.lit(1)).alias("_keys"),
+        F.count_if(F.col("_live")).alias("_live_keys"),
+        money.to_cents(F.sum("_amount")).alias("_revenue"),
+        F.sum(QUANTITY).alias("_units"),
     )
-    return one.select(
-        "events",
-        "keys_seen",
-        "live_keys",
-        (F.col("keys_seen") - F.col("live_keys")).alias("voided_keys"),
-        "corrections",
-        "rejected_lines",
-        "metric_rows",
-        "total_revenue",
-        "total_units",
+    per_key = groups.agg(
+        F.coalesce(F.sum("_keys"), F.lit(0)).alias("keys_seen"),
+        F.coalesce(F.sum("_live_keys"), F.lit(0)).alias("live_keys"),
+        F.count_if(F.col("_counted")).alias("metric_rows"),
+        F.coalesce(F.sum(F.when(F.col("_counted"), F.col("_revenue"))), F.lit(0)).alias("total_revenue"),
+        F.coalesce(F.sum(F.when(F.col("_counted"), F.col("_units"))), F.lit(0)).alias("total_units"),
+    ).first()
+    counts = raw.get
+    row = (
+        int(counts["events"] or 0),
+        int(per_key["keys_seen"]),
+        int(per_key["live_keys"]),
+        int(per_key["keys_seen"]) - int(per_key["live_keys"]),
+        int(counts["corrections"] or 0),
+        int(counts["rejected_lines"] or 0),
+        int(per_key["metric_rows"]),
+        float(per_key["total_revenue"]),
+        int(per_key["total_units"]),
     )
+    return spark.createDataFrame([row], SUMMARY_SCHEMA)
 
 
 def offline_cdc_report(spark: SparkSession, folder: str) -> DataFrame:
