@@ -7,6 +7,8 @@ operation value, ten first windows, five top windows and one key's history.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def report_summary(lines: DataFrame, minutes: int = 5, classified: DataFrame | N
     """
     spark = lines.sparkSession
     classified = classified if classified is not None else classified_lines(lines)
-    raw = Observation("report_raw_counts")
+    raw = Observation(f"report_raw_counts_{uuid.uuid4().hex}")
     is_event = F.col("kind") == "event"
     observed = classified.observe(
         raw,
