@@ -102,3 +102,43 @@ def test_lookups_by_key_list(spark, data_root):
     state = tables.read_state(spark, folder)
     skey = state.first()["transaction_id"]
     assert audit.lookup_state_rows(state, [skey, "no such key"]).count() == 1
+
+
+def test_large_groups_use_the_sketch_within_five_percent(spark):
+    from pyspark.sql import functions as F
+
+    from tillstream.operators import summary
+
+    # Made-up log: one store-day with 60,000 distinct keys (sketched) and one with 40 (exact).
+    big = spark.range(120_000).select(
+        F.lit("S_BIG").alias("store_id"),
+        F.lit("2026-06-01 10:00:00").cast("timestamp_ntz").alias("event_ts"),
+        F.concat(F.lit("T"), (F.col("id") % 60_000).cast("string")).alias("transaction_id"),
+    )
+    small = spark.range(80).select(
+        F.lit("S_SMALL").alias("store_id"),
+        F.lit("2026-06-01 10:00:00").cast("timestamp_ntz").alias("event_ts"),
+        F.concat(F.lit("U"), (F.col("id") % 40).cast("string")).alias("transaction_id"),
+    )
+    got = {r["store_id"]: r for r in summary.approx_distinct_transactions(big.unionByName(small)).collect()}
+    assert abs(got["S_BIG"]["approx_keys"] - 60_000) <= 0.05 * 60_000 and got["S_BIG"]["rows"] == 120_000
+    assert got["S_SMALL"]["approx_keys"] == 40 and got["S_SMALL"]["rows"] == 80
+
+
+def test_versioned_storage(spark, tmp_path):
+    from tillstream.sources import storage
+
+    root = str(tmp_path / "table")
+    assert storage.latest_version(spark, root) is None and storage.read_latest(spark, root) is None
+    for v in (0, 2, 5):
+        storage.write_version(spark.range(v + 1), root, v)
+    assert storage.complete_versions(spark, root) == [0, 2, 5]
+    assert storage.latest_version(spark, root, below=5) == 2
+    assert storage.read_latest(spark, root).count() == 6
+    storage.write_version(spark.range(2), root, 5)
+    assert storage.read_version(spark, root, 5).count() == 2
+    note = str(tmp_path / "note.json")
+    storage.write_text_atomically(spark, note, '{"a": 1}')
+    storage.write_text_atomically(spark, note, '{"a": 2}')
+    assert storage.read_text(spark, note) == '{"a": 2}'
+    assert sorted(storage.list_children(spark, str(tmp_path))) == ["note.json", "table"]
