@@ -148,11 +148,20 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     return versions[-1] if versions else None
 
 
-def write_version(df: DataFrame, root: str, version: int, partitions: int | None = None) -> str:
-    """Write ``df`` as version ``version`` of the table at ``root``; replaces only that version."""
+def write_version(
+    df: DataFrame, root: str, version: int, partitions: int | None = None, partition_by: list[str] | None = None
+) -> str:
+    """Write ``df`` as version ``version`` of the table at ``root``; replaces only that version.
+
+    ``partition_by`` lays the version out in folders by those columns, so
+    readers filtering on them skip the other folders.
+    """
     path = version_path(root, version)
     out = df.repartition(partitions) if partitions else df
-    out.write.mode("overwrite").parquet(path)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
