@@ -216,3 +216,18 @@ def restate_touched_buckets(
     )
     rows = candidates.join(aff, in_affected, "left_semi").drop("window_start")
     return kept.unionByName(windowed_sales_metrics(rows, minutes))
+
+
+def hourly_store_profile(live: DataFrame, ts_col: str = EVENT_TS) -> DataFrame:
+    """Per store and hour of the day (0-23, wall clock), over all days: revenue, units, sales."""
+    rows = live.filter(F.col(ts_col).isNotNull()).select(
+        F.col(STORE),
+        F.hour(F.col(ts_col)).alias("hour_of_day"),
+        F.col(QUANTITY),
+        money.exact_amount(F.col(QUANTITY), F.col(PRICE)).alias("_amount"),
+    )
+    return rows.groupBy(STORE, "hour_of_day").agg(
+        money.cents_double(F.sum("_amount")).alias("total_revenue"),
+        F.sum(QUANTITY).cast("bigint").alias("total_units"),
+        F.count(F.lit(1)).alias("transaction_count"),
+    )

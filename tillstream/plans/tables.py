@@ -225,3 +225,8 @@ def correction_impact_by_store(spark: SparkSession, folder: str) -> DataFrame:
 def void_lag_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store: voided sales and how long after the sale their voids came."""
     return audit.void_lag_by_store(_changes(spark, folder))
+
+
+def hourly_store_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and hour of the day: revenue, units and sales over the live sales."""
+    return metrics.hourly_store_profile(metrics.live_for_metrics(_changes(spark, folder)))
