@@ -21,23 +21,24 @@ from tillstream.schema import DELETE, EVENT_ID, KEY, OP, SEQ
 
 _RANK = "_rank"
 # Columns used, when present, to make the pick deterministic among rows that
-# tie on sequence and event id (repeated deliveries of one event).
+# tie on sequence and event id (repeated deliveries of one event); in each,
+# a present value ranks before a missing one.
 TIE_COLUMNS = ["op", "event_ts", "store_id", "product_id", "quantity", "unit_price", "payment_type"]
 
 
+def is_valid() -> Column:
+    """True when key, operation and sequence are all present."""
+    return F.col(KEY).isNotNull() & F.col(OP).isNotNull() & F.col(SEQ).isNotNull()
+
+
 def valid_changes(df: DataFrame) -> DataFrame:
     """Rows that can be resolved: key, operation and sequence are all present."""
-    return df.filter(F.col(KEY).isNotNull() & F.col(OP).isNotNull() & F.col(SEQ).isNotNull())
+    return df.filter(is_valid())
 
 
 def invalid_changes(df: DataFrame) -> DataFrame:
     """Rows that cannot be resolved: a null key, operation or sequence."""
-    return df.filter(F.col(KEY).isNull() | F.col(OP).isNull() | F.col(SEQ).isNull())
-
-
-def is_valid() -> Column:
-    """Column predicate of :func:`valid_changes`."""
-    return F.col(KEY).isNotNull() & F.col(OP).isNotNull() & F.col(SEQ).isNotNull()
+    return df.filter(~is_valid())
 
 
 def is_void(op: Column | None = None) -> Column:
