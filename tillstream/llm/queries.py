@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import language_id, line_dedup, line_quality, mixing, simhash, spotsigs, token_counts, toxicity, url_filter
+from tillstream.llm import (
+    byte_bpe,
+    language_id,
+    line_dedup,
+    line_quality,
+    mixing,
+    simhash,
+    spotsigs,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from tillstream.llm.frames import bucket_of
 from tillstream.sources.tables import read_table
 
@@ -115,3 +126,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = addressed.withColumn("best", url_filter.best_rule(F.col("address"), index))
     rule = F.when(F.col("best.rank") == 1, F.col("best.pattern"))
     return judged.select("page_id", "host", "path", rule.alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))
+
+
+def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document into byte-level BPE tokens and decode them; the digests of both."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
+    encoded = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
