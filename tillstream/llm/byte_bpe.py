@@ -1,18 +1,20 @@
 """Byte-level BPE: encode whole texts into token ids, and decode them again.
 
-A text is cut into words by the tokenizer's split pattern; within a word, the
-two neighbouring pieces whose joined bytes have the lowest rank are joined,
-until no two form a token. ``tiktoken`` does this merging, one Arrow batch of
-texts at a time. Decoding joins the bytes of the tokens.
+A text is cut into words by the tokenizer's split pattern. A word starts as
+single bytes; as long as two neighbours joined are a token, the pair with the
+lowest rank is joined. Each distinct word is worked out once for a run of Arrow
+batches and looked up from then on. Decoding joins the bytes of the tokens.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,18 +27,56 @@ def read_ranks(file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
 
 
-def encode(text: Column, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
-    """The token ids of each whole text, without special tokens; a null text has none."""
+def merge(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The ids of one word. The time grows with n log n, so words of any length are fine."""
+    if word in ranks:
+        return [ranks[word]]
+    ends = list(range(1, len(word) + 1))  # of the piece that starts at each byte; 0 once it is joined to another
+    before = list(range(-1, len(word)))
+    pairs = [(ranks[word[i : i + 2]], i, i + 2) for i in range(len(word) - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if not middle or middle >= end or ends[middle] != end:
+            continue  # one of the two has been joined since
+        ends[start], ends[middle], before[end] = end, 0, start
+        if end < len(word) and (rank := ranks.get(word[start : ends[end]])) is not None:
+            heappush(pairs, (rank, start, ends[end]))
+        if start and (rank := ranks.get(word[before[start] : end])) is not None:
+            heappush(pairs, (rank, before[start], end))
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+
+
+class _Words(dict):
+    """The ids of each word as little-endian 32-bit numbers, worked out when first asked for."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = np.array(merge(word.encode(), self.ranks), "<u4").tobytes()
+        return ids
+
+
+def encode(text: Column, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, known_words: int = 1 << 19) -> Column:
+    """The token ids of each whole text, without special tokens; a null text has none.
+
+    About ``known_words`` distinct words are remembered between texts; beyond that they are worked out anew.
+    """
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import tiktoken
-
-        tokenizer = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        split, words = regex.compile(pattern).findall, _Words(ranks)
         for texts in batches:
-            rows = [tokenizer.encode_to_numpy(text.as_py() or "", disallowed_special=()) for text in texts]
-            offsets = np.cumsum([0, *map(len, rows)])
-            values = np.concatenate([np.empty(0, np.uint32), *rows]).view(np.int32)
+            rows = []
+            for text in texts:
+                rows.append(b"".join(map(words.__getitem__, split(text.as_py() or ""))))
+                if len(words) > known_words:
+                    words.clear()
+            offsets = np.cumsum([0, *map(len, rows)]) // 4
+            values = np.frombuffer(b"".join(rows), "<i4")
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
     return encoded(text)
