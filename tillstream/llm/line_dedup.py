@@ -27,10 +27,10 @@ from tillstream.llm.frames import checkpointed, utf8
 
 _KEY = ["high", "low"]
 _DOCUMENT = ["doc_id", "text_hash"]
-_HASH = "array<struct<position: int, high: long, low: long>>"
+_HASHES = "array<struct<position: int, high: long, low: long>>"
+_CLEANED = "n_lines long, n_dropped long, text string"
 
 
-@F.arrow_udf(_HASH)
 def line_hashes(texts: pa.Array) -> pa.Array:
     """Position and 128-bit hash of each line that isn't blank.
 
@@ -86,7 +86,6 @@ def shared_lines(lines: DataFrame, min_documents: int, keep_first: bool = False)
     )
 
 
-@F.arrow_udf("binary")
 def keep_bitmap(dropped: pa.Array) -> pa.Array:
     """Compressed bits, one for each line up to the last dropped one or a little further: 1 keeps the line."""
 
@@ -98,7 +97,6 @@ def keep_bitmap(dropped: pa.Array) -> pa.Array:
     return pa.array([packed(positions) for positions in dropped.to_pylist()], pa.binary())
 
 
-@F.arrow_udf("struct<n_lines: long, n_dropped: long, text: string>")
 def kept_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
     """Apply a keep bitmap to its text; without one the text stays whole."""
     rows = []
@@ -119,9 +117,9 @@ def keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first: bool
 
     Rows equal in doc_id and text count as one document.
     """
-    hashed = documents.select("doc_id", _text_hash(), F.inline(line_hashes("text")))
+    hashed = documents.select("doc_id", _text_hash(), F.inline(F.arrow_udf(line_hashes, _HASHES)("text")))
     dropped = shared_lines(checkpointed(hashed), min_documents, keep_first)
-    return dropped.groupBy(_DOCUMENT).agg(keep_bitmap(F.collect_set("position")).alias("bitmap"))
+    return dropped.groupBy(_DOCUMENT).agg(F.collect_set("position").alias("dropped")).select(*_DOCUMENT, F.arrow_udf(keep_bitmap, "binary")("dropped").alias("bitmap"))
 
 
 def drop_shared_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
@@ -134,7 +132,7 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10, keep_first:
     bitmaps = keep_bitmaps(documents, min_documents, keep_first).alias("bitmaps")
     rows = documents.select(F.struct("*").alias("row"), "doc_id", _text_hash()).alias("rows")
     same = F.col("rows.doc_id").eqNullSafe(F.col("bitmaps.doc_id")) & (F.col("rows.text_hash") == F.col("bitmaps.text_hash"))
-    joined = rows.join(bitmaps, same, "left").select("row", kept_lines("row.text", "bitmap").alias("cleaned"))
+    joined = rows.join(bitmaps, same, "left").select("row", F.arrow_udf(kept_lines, _CLEANED)("row.text", "bitmap").alias("cleaned"))
     return joined.select("row.*", "cleaned") if "cleaned" not in documents.columns else joined.select(
         *(F.col("row")[c].alias(c) for c in documents.columns if c != "cleaned"), "cleaned"
     )

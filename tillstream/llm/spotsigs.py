@@ -43,7 +43,7 @@ def signatures(text: Column, chain: int = 2) -> Column:
         follow = lambda i: (F.get(bare, i + n) for n in range(1, chain))
         starts = lambda w, i: (i == 0) | F.contains(w, F.lit(_JOINT))
         found = F.transform(words, lambda w, i: F.when(starts(w, i), F.xxhash64(w, *follow(i))))
-        return F.array_append(found, F.when(F.trim(text) != "", F.xxhash64(F.coalesce(F.get(words, F.lit(0)), text))))
+        return F.array_append(found, F.when(F.btrim(text, F.lit(" \t\n\v\f\r")) != "", F.xxhash64(F.coalesce(F.get(words, F.lit(0)), text))))
 
     def of_words(words: Column) -> Column:
         bare = F.transform(words, lambda w: F.substring_index(w, _JOINT, -1))
