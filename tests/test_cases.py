@@ -35,58 +35,30 @@ def by_key(df):
 
 # Resolution
 
-
-def test_lone_insert(spark):
-    got = by_key(live(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 10.0)]))
-    assert got["T1"]["quantity"] == 2
-
-
-def test_update_wins(spark):
-    got = by_key(live(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 10.0),
-                              ("E2", "T1", "UPDATE", 2, at(9, 2), "S1", 5, 10.0)]))
-    assert got["T1"]["quantity"] == 5 and got["T1"]["op"] == "UPDATE"
-
-
-def test_delete_removes(spark):
-    got = by_key(live(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 10.0),
-                              ("E2", "T1", "DELETE", 2, at(9, 2), "S1", 2, 10.0)]))
-    assert got == {}
-
-
-def test_out_of_order_input(spark):
-    got = by_key(live(spark, [("E2", "T1", "UPDATE", 2, at(9, 2), "S1", 5, 10.0),
-                              ("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 10.0)]))
-    assert got["T1"]["quantity"] == 5
-
-
-def test_independent_keys(spark):
-    got = by_key(live(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 10.0),
-                              ("E2", "T2", "INSERT", 1, at(9, 1), "S1", 3, 10.0),
-                              ("E3", "T2", "DELETE", 2, at(9, 2), "S1", 3, 10.0)]))
-    assert set(got) == {"T1"}
-
-
-def test_tie_goes_to_smallest_event_id(spark):
-    rows = [("E2", "T1", "UPDATE", 2, at(9, 1), "S1", 9, 10.0), ("E1", "T1", "UPDATE", 2, at(9, 1), "S1", 5, 10.0)]
-    assert by_key(live(spark, rows))["T1"]["quantity"] == 5
-    assert by_key(live(spark, rows[::-1]))["T1"]["quantity"] == 5
-
-
-def test_revival_and_case_sensitive_delete(spark):
-    got = by_key(live(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 1.0),
-                              ("E2", "T1", "DELETE", 2, at(9, 2), "S1", 2, 1.0),
-                              ("E3", "T1", "UPDATE", 3, at(9, 3), "S1", 4, 1.0),
-                              ("E4", "T2", "INSERT", 1, at(9, 1), "S1", 1, 1.0),
-                              ("E5", "T2", "delete", 2, at(9, 2), "S1", 1, 1.0)]))
-    assert got["T1"]["quantity"] == 4
-    assert got["T2"]["op"] == "delete"
-
-
-def test_null_operation_is_rejected(spark):
-    df = changes(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 1.0), ("E2", "T1", None, 2, at(9, 2), "S1", 9, 1.0)])
-    assert by_key(resolve.resolve_current_state(df))["T1"]["quantity"] == 2
-    s = summary.cdc_summary(df).first()
-    assert s["rejected"] == 1 and s["events"] == 2 and s["live_keys"] == 1
+# Made-up sales: the changes of each (operation, sequence, event, quantity) and the quantity left of it.
+SALES = {
+    "never touched again": ([("INSERT", 4, "m", 11)], 11),
+    "an unknown operation is an upsert": ([("INSERT", 1, "m", 11), ("REFUND?", 8, "n", 13)], 13),
+    "void last": ([("UPDATE", 6, "m", 17), ("DELETE", 9, "n", 17)], None),
+    "void older than the correction": ([("DELETE", 2, "m", 19), ("UPDATE", 3, "n", 23)], 23),
+    "void spelled with a space": ([("INSERT", 1, "m", 29), ("DELETE ", 2, "n", 31)], 31),
+    "void in lower case": ([("INSERT", 1, "m", 29), ("delete", 2, "n", 37)], 37),
+    "tie between a void and a sale": ([("DELETE", 5, "x", 41), ("UPDATE", 5, "k", 43)], 43),
+    "tie with a nameless event": ([("UPDATE", 5, None, 47), ("UPDATE", 5, "z", 53)], 53),
+    "negative sequence": ([("INSERT", -7, "m", 59), ("UPDATE", -3, "n", 61)], 61),
+    "no sequence": ([("UPDATE", None, "a", 67), ("INSERT", 0, "b", 71)], 71),
+    "no operation": ([(None, 99, "a", 73), ("INSERT", 1, "b", 79)], 79),
+    "only an invalid change": ([(None, 1, "a", 83)], None),
+}
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_what_is_left_of_each_sale(spark, newest_first):
+    rows = [(event, sale, op, seq, at(17, 20), "S7", quantity, 0.99) for sale, (log, _) in SALES.items() for op, seq, event, quantity in log]
+    left = {sale: row["quantity"] for sale, row in by_key(live(spark, rows[::-1] if newest_first else rows)).items()}
+    assert left == {sale: quantity for sale, (_, quantity) in SALES.items() if quantity is not None}
+    counts = summary.cdc_summary(changes(spark, rows)).first()
+    assert (counts["events"], counts["rejected"], counts["live_keys"]) == (len(rows), 3, len(left))
 
 
 # Windows
@@ -122,23 +94,25 @@ def metric_rows(spark, rows, minutes=5):
                   key=lambda r: (r["window_start"], r["store_id"]))
 
 
-def test_one_bucket(spark):
-    m = metric_rows(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 10.0),
-                            ("E2", "T2", "INSERT", 1, at(9, 3), "S1", 1, 5.0)])
-    assert len(m) == 1 and m[0]["total_revenue"] == 25.0 and m[0]["total_units"] == 3 and m[0]["transaction_count"] == 2
-
-
-def test_two_stores_two_windows(spark):
-    assert len(metric_rows(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 1, 10.0),
-                                   ("E2", "T2", "INSERT", 1, at(9, 1), "S2", 1, 10.0)])) == 2
-    assert len(metric_rows(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 1, 10.0),
-                                   ("E2", "T2", "INSERT", 1, at(9, 11), "S1", 1, 10.0)])) == 2
-
-
-def test_correction_counted_once(spark):
-    m = metric_rows(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 2, 10.0),
-                            ("E2", "T1", "UPDATE", 2, at(9, 1, 30), "S1", 5, 10.0)])
-    assert len(m) == 1 and m[0]["total_revenue"] == 50.0 and m[0]["transaction_count"] == 1
+def test_windows_add_up_what_is_left(spark):
+    # Made-up sales of two stores around quarter past five; one is corrected, one moves to another store.
+    rows = [
+        ("a1", "A", "INSERT", 1, at(17, 15), "north", 3, 4.2),
+        ("a2", "A", "UPDATE", 2, at(17, 19, 59), "north", 4, 4.2),
+        ("b1", "B", "INSERT", 1, at(17, 16), "north", 10, 0.05),
+        ("c1", "C", "INSERT", 1, at(17, 14, 59), "north", 1, 7.0),
+        ("d1", "D", "INSERT", 1, at(17, 15), "north", 6, 1.1),
+        ("d2", "D", "UPDATE", 2, at(17, 17), "south", 6, 1.1),
+        ("e1", "E", "INSERT", 1, at(17, 15), None, 2, 3.3),
+    ]
+    found = metrics.metrics_from_changes(changes(spark, rows), 15).collect()
+    values = {(r["window_start"], r["store_id"]): (r["total_revenue"], r["total_units"], r["transaction_count"]) for r in found}
+    assert values == {
+        (at(17, 0), "north"): (7.0, 1, 1),
+        (at(17, 15), "north"): (17.3, 14, 2),
+        (at(17, 15), "south"): (6.6, 6, 1),
+        (at(17, 15), None): (6.6, 2, 1),
+    }
 
 
 def test_exact_money(spark):
@@ -288,8 +262,11 @@ def test_kafka_source_and_sink_name_the_missing_connector(spark):
         kafka.publish(msgs, "broker:9092", "pos-events")
 
 
-def test_absurd_price_does_not_fail_the_job(spark):
-    # Made-up rows: one price far beyond any till, one ordinary.
-    m = metric_rows(spark, [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 1, 1e12),
-                            ("E2", "T2", "INSERT", 1, at(9, 2), "S1", 2, 1.25)])
-    assert m[0]["total_revenue"] == 2.5 and m[0]["total_units"] == 3 and m[0]["transaction_count"] == 2
+def test_large_prices_count_and_impossible_ones_stop_the_job(spark):
+    # Made-up rows: prices far beyond any till, and an ordinary one.
+    rows = [("E1", "T1", "INSERT", 1, at(9, 1), "S1", 1, 2.5e12), ("E2", "T2", "INSERT", 1, at(9, 2), "S1", 2, 1.25)]
+    assert metric_rows(spark, rows)[0]["total_revenue"] == 2_500_000_000_002.5
+    with pytest.raises(Exception, match="too large"):
+        metric_rows(spark, [*rows, ("E3", "T3", "INSERT", 1, at(9, 2), "S1", 1, 1e20)])
+    missing = metric_rows(spark, [*rows[1:], ("E3", "T3", "INSERT", 1, at(9, 2), "S1", 1, float("nan"))])
+    assert missing[0]["total_revenue"] == 2.5

@@ -1,12 +1,16 @@
 """JSON-lines and broker-message decoding against a plain-Python statement of the rules."""
 
 import os
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
+from tillstream.functions import json_events
 from tillstream.plans import ingest, report
-from tillstream.sources import tables
+from tillstream.sources import jsonl, tables
+from tillstream.streaming import jobs
 
 SCALES = ["sf0.001", "odd"]
 
@@ -126,15 +130,56 @@ def test_parse_event_times_honours_offsets(spark):
     assert utc[8] == "2026-06-01T07:00:00"
 
 
-def test_report_document_figures(spark, data_root, tmp_path):
+def test_event_times_need_a_date(spark):
+    times = {
+        "2026-06-01": "2026-06-01 00:00:00", "20260601T090000": "2026-06-01 09:00:00", "20260601T090000+0200": "2026-06-01 07:00:00",
+        "2026-06": None, "09:00:00": None, "2026": None, "2026-06-01T": None, "2026-13-01T09:00:00": None, "": None,
+    }
+    df = spark.createDataFrame([(t,) for t in times], "t string").select("t", json_events.parse_event_time(F.col("t")).alias("at"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        found = {r["t"]: r["at"] for r in df.select("t", F.unix_seconds("at").alias("at")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    seconds = lambda text: text and int(datetime.fromisoformat(text + "+00:00").timestamp())
+    assert found == {t: seconds(at) for t, at in times.items()}
+
+
+def test_only_single_objects_with_right_types_count(spark):
+    # Made-up texts: glued objects, junk after an object, and fields of the wrong kind.
+    texts = [
+        '{"event_id": "a"}{"event_id": "b"}',
+        '{"event_id": "a"} junk }',
+        '{"event_id": "a"}, {"event_id": "b"}',
+        '{"event_id": "c", "store_id": 12, "product_id": {"x": 1}, "payment_type": true, "unit_price": "NaN", "quantity": 2}',
+        '{"event_id": "d",\r "quantity": "3", "unit_price": 1.5, "store_id": "S1"}',
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    rows = jsonl.decode_lines(df, "line").collect()
+    found = [(r["event_id"], r["store_id"], r["product_id"], r["payment_type"], r["unit_price"], r["quantity"]) for r in rows]
+    assert found == [("c", None, None, None, None, 2), ("d", "S1", None, None, 1.5, None)]
+    assert jsonl.quarantine_bad_lines(df).count() == 3
+
+
+def test_a_carriage_return_does_not_end_a_line(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_bytes(b'{"event_id": "a",\r "quantity": 1}\n{"event_id": "b"}\r\n')
+    assert [r["event_id"] for r in jsonl.read_jsonl_events(spark, str(tmp_path)).collect()] == ["a", "b"]
+    stream = jobs.json_file_stream(spark, str(tmp_path))
+    query = stream.writeStream.format("memory").queryName("carriage").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [r["event_id"] for r in spark.table("carriage").collect()] == ["a", "b"]
+
+
+def test_report_document_shows_every_part(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    lines = tables.read_event_lines(spark, folder)
-    doc = report.render_report(lines, work_root=str(tmp_path / "lines"))
+    row = report.cdc_report_document(spark, folder).first()
+    document = "\n".join(r["value"] for r in spark.read.text(row["path"]).collect())
+    assert document == row["markdown"].rstrip("\n")
     figures = report.offline_cdc_report(spark, folder).first()
-    assert f"- unique transaction_ids seen: {figures['keys_seen']}" in doc
-    assert f"- total windows produced: {figures['metric_rows']}" in doc
-    assert f"- total revenue across all windows: ${figures['total_revenue']:,.2f}" in doc
-    assert doc.count("\n| 20") >= 10 + 5
+    counts = [figures[c] for c in ("keys_seen", "live_keys", "voided_keys", "corrections", "rejected_lines")]
+    assert "| " + " | ".join(map(str, counts)) + " |" in document and f"${figures['total_revenue']:,.2f}" in document
+    assert document.count("\n| 2026-") == 5 + 10 and "| UPDATE | " in document and "It counts with" in document
 
 
 def test_reading_jsonl_files_matches_lines_table(spark, data_root, tmp_path):

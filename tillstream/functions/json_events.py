@@ -27,14 +27,13 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 BYTE_ORDER_MARK = "\ufeff"
-_OFFSET_SUFFIX = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
-_MINUTES_ONLY = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=$|[Zz+-])"
+# Date, time to the minute, seconds with fraction, offset; the compact form has no separators.
+_PLAIN_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?([Zz]|[+-]\d{2}(?::?\d{2})?)?$"
+_COMPACT_TIME = r"^(\d{4})(\d{2})(\d{2})[T ](\d{2})(\d{2})(\d{2})"
+_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 _TYPED_SCHEMA = T.StructType(list(JSON_EVENT_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.StringType()) for f in JSON_EVENT_SCHEMA.fields]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+_LIST_SCHEMA = T.ArrayType(T.StructType([T.StructField("event_id", T.StringType())]))
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -44,7 +43,7 @@ _JSON_OPTIONS = {
 
 def strip_text(text: Column) -> Column:
     """Drop a leading byte-order mark and the white space around a text."""
-    no_bom = F.when(text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 1 << 30)).otherwise(text)
+    no_bom = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     return F.btrim(no_bom, F.lit(WHITE_SPACE))
 
 
@@ -56,11 +55,14 @@ def is_blank(text: Column) -> Column:
 def parse_event_time(text: Column) -> Column:
     """Parse ISO-8601 text to a ``timestamp``; no offset means UTC; bad text gives null.
 
-    A time given to the minute (``2026-06-01T09:00``) gets zero seconds.
+    A time given to the minute (``2026-06-01T09:00``) gets zero seconds, a
+    date alone is its midnight. Anything less than a date is no time.
     """
-    full = F.regexp_replace(text, _MINUTES_ONLY, "$1:00")
-    with_zone = F.when(full.rlike(_OFFSET_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
-    return F.try_to_timestamp(with_zone)
+    spaced = F.regexp_replace(text, _COMPACT_TIME, "$1-$2-$3T$4:$5:$6")
+    spaced = F.when(spaced.rlike(_DATE), F.concat(spaced, F.lit("T00:00"))).otherwise(spaced)
+    part = lambda i, default: F.coalesce(F.nullif(F.regexp_extract(spaced, _PLAIN_TIME, i), F.lit("")), F.lit(default))
+    full = F.concat(part(1, ""), F.lit("T"), part(2, ""), part(3, ":00"), part(4, "Z"))
+    return F.when(spaced.rlike(_PLAIN_TIME), F.try_to_timestamp(full))
 
 
 def decode_event(text: Column) -> tuple[Column, Column]:
@@ -68,16 +70,22 @@ def decode_event(text: Column) -> tuple[Column, Column]:
 
     Returns ``(parsed, is_event)``: ``parsed`` is a struct of the ten typed
     fields (``event_ts`` still text) and ``is_event`` tells whether the text is
-    exactly one JSON object.  A type mismatch in a field also marks the typed
-    parse as corrupt, so such texts are checked again against a schema of
-    text-only fields, which only fails on broken structure.
+    exactly one JSON object: put in brackets, it is a list of one. A field that
+    holds another kind of value than its type is null; Spark would turn a
+    number or an object in a text field into text and a quoted ``"NaN"`` into a
+    number, so the kinds are looked up in the parsed JSON.
     """
     typed = F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS)
-    structure_ok = F.when(typed[_CORRUPT].isNull(), F.lit(True)).otherwise(
-        F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS)[_CORRUPT].isNull()
-    )
-    is_event = text.startswith("{") & text.endswith("}") & structure_ok
-    return typed, is_event
+    single = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), _LIST_SCHEMA, {"allowSingleQuotes": "false"})) == 1
+    is_event = text.startswith("{") & text.endswith("}") & F.coalesce(single, F.lit(False))
+    json = F.try_parse_json(text)
+
+    def checked(name: str, kind: T.DataType) -> Column:
+        is_text = F.schema_of_variant(F.try_variant_get(json, f"$.{name}", "variant")) == "STRING"
+        right = is_text if isinstance(kind, T.StringType) else ~is_text
+        return F.when(F.coalesce(right, F.lit(True)), typed[name]).alias(name)
+
+    return F.struct(*(checked(f.name, f.dataType) for f in JSON_EVENT_SCHEMA.fields)), is_event
 
 
 def event_columns(parsed: Column) -> list[Column]:

@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# decimal(27, 18): 9 integer digits and 18 fractional digits.  A quantity
-# (decimal(10, 0)) times a price then needs exactly decimal(38, 18), the widest
-# type Spark keeps without dropping fractional digits.
-PRICE_TYPE = T.DecimalType(27, 18)
+# decimal(27, 14): prices below ten trillion with 14 fractional digits.  A
+# quantity (decimal(10, 0)) times a price then needs exactly decimal(38, 14), the
+# widest type Spark keeps without dropping fractional digits.
+PRICE_TYPE = T.DecimalType(27, 14)
 QUANTITY_TYPE = T.DecimalType(10, 0)
 CENTS = 2
 # Published cents amounts (per bucket or in total).
@@ -26,14 +26,18 @@ CENTS_TYPE = T.DecimalType(38, 2)
 def exact_price(price: Column) -> Column:
     """The price as a decimal of its shortest decimal form.
 
-    A price too large for the type (a billion or more) becomes null instead
-    of failing the job, so it adds nothing, like a missing price.
+    A price that is not a number counts as missing. One too large for the
+    type stops the job with an error that names it, for dropping it would make
+    every sum above it wrong.
     """
-    return price.try_cast(PRICE_TYPE)
+    exact = price.try_cast(PRICE_TYPE)
+    too_large = F.raise_error(F.concat(F.lit("unit_price is too large to be summed exactly: "), price.cast("string")))
+    missing = price.isNull() | F.isnan(price)
+    return F.when(missing | exact.isNotNull(), exact).otherwise(too_large.cast(PRICE_TYPE))
 
 
 def exact_amount(quantity: Column, price: Column) -> Column:
-    """Quantity times price, computed exactly as ``decimal(38, 18)``."""
+    """Quantity times price, computed exactly as ``decimal(38, 14)``."""
     return quantity.cast(QUANTITY_TYPE) * exact_price(price)
 
 

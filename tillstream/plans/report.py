@@ -1,20 +1,18 @@
 """The offline CDC report over JSON-lines event files.
 
 The figures are Spark aggregates over the whole input; only their bounded
-results reach the driver to be rendered: one summary row, one row per
-operation value, ten first windows, five top windows and one key's history.
+results reach the driver to be rendered: one row of figures, four operation
+counts, fifteen windows and the newest changes of one corrected sale.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import money, windows
-from tillstream.operators import audit, metrics, resolve, summary
-from tillstream.schema import EVENT_COLUMNS, KEY, OP, QUANTITY, STORE
+from tillstream.operators import audit, metrics, resolve
+from tillstream.schema import EVENT_COLUMNS, KEY, OP, QUANTITY, SEQ, STORE
 from tillstream.sources import jsonl, storage, tables
 
 
@@ -32,24 +30,22 @@ SUMMARY_SCHEMA = (
 def report_summary(lines: DataFrame, minutes: int = 5, classified: DataFrame | None = None) -> DataFrame:
     """One row of report figures from a lines table (file_name, line_no, line).
 
-    The lines are decoded once, in one linear plan: the raw counts are
-    observed on the classified lines as they stream past, and the per-key
+    The raw counts are one aggregate over the classified lines. The per-key
     figures come from one aggregation over the key winners, where voided and
     untimed winners form flagged groups of their own beside the metric
     buckets.  ``classified`` may pass already classified lines (see
-    :func:`classified_lines`).  The single row is computed when called.
+    :func:`classified_lines`), so that they are decoded only once.  The single
+    row is computed when called.
     """
     spark = lines.sparkSession
     classified = classified if classified is not None else classified_lines(lines)
-    raw = Observation(f"report_raw_counts_{uuid.uuid4().hex}")
     is_event = F.col("kind") == "event"
-    observed = classified.observe(
-        raw,
+    counts = classified.agg(
         F.count_if(F.col("kind") == "bad").alias("rejected_lines"),
         F.count_if(is_event & resolve.is_valid()).alias("events"),
         F.count_if(is_event & resolve.is_valid() & (F.col(OP) == "UPDATE")).alias("corrections"),
-    )
-    accepted = resolve.valid_changes(observed.filter(is_event).select(*EVENT_COLUMNS))
+    ).first()
+    accepted = resolve.valid_changes(classified.filter(is_event).select(*EVENT_COLUMNS))
     winners = resolve.latest_per_key(accepted)
     ntz = windows.is_ntz(winners, "event_ts")
     counted = (~resolve.is_void()) & F.col("event_ts").isNotNull()
@@ -74,7 +70,6 @@ def report_summary(lines: DataFrame, minutes: int = 5, classified: DataFrame | N
         F.coalesce(F.sum(F.when(F.col("_counted"), F.col("_revenue"))), F.lit(0)).alias("total_revenue"),
         F.coalesce(F.sum(F.when(F.col("_counted"), F.col("_units"))), F.lit(0)).alias("total_units"),
     ).first()
-    counts = raw.get
     row = (
         int(counts["events"] or 0),
         int(per_key["keys_seen"]),
@@ -89,25 +84,31 @@ def report_summary(lines: DataFrame, minutes: int = 5, classified: DataFrame | N
     return spark.createDataFrame([row], SUMMARY_SCHEMA)
 
 
-def offline_cdc_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One-row report figures over the JSON-lines files of ``folder``."""
-    return report_summary(tables.read_event_lines(spark, folder))
+def _money(amount) -> str:
+    return "n/a" if amount is None else f"${amount:,.2f}"
 
 
-def _fmt_money(x) -> str:
-    return f"${x:,.2f}" if x is not None else ""
+def _table(titles: list[str], rows: list[list]) -> list[str]:
+    """A Markdown table; missing values stay empty."""
+    text = lambda v: "" if v is None else v.isoformat(" ") if hasattr(v, "isoformat") else str(v)
+    lines = [titles, ["---"] * len(titles), *([text(v) for v in row] for row in rows)]
+    return ["| " + " | ".join(line) + " |" for line in lines] + [""]
 
 
-def _cell(v) -> str:
-    if v is None:
-        return ""
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return str(v)
+def _sale_history(accepted: DataFrame, most: int = 20) -> list[str]:
+    """The newest changes of the first corrected sale, and the quantity that counts."""
+    history = audit.first_correction_history(accepted)
+    newest = history.orderBy(F.desc(SEQ), F.desc("event_id")).limit(most).collect()
+    if not newest:
+        return ["No sale was corrected.", ""]
+    counts = newest[0]["resolved_quantity"]
+    outcome = "It was voided and counts for nothing." if counts is None else f"It counts with a quantity of {counts}."
+    rows = [[r[SEQ], r[OP], r["event_ts"], r[QUANTITY]] for r in newest]
+    return [f"Sale {newest[0][KEY]}, newest change first. {outcome}", "", *_table(["Version", "Change", "Time", "Quantity"], rows)]
 
 
-def render_report(lines: DataFrame, minutes: int = 5, work_root: str | None = None) -> str:
-    """The report as Markdown: raw counts, resolution, example correction, totals, windows.
+def build_report(lines: DataFrame, minutes: int = 5, work_root: str | None = None) -> tuple[DataFrame, str]:
+    """The report's figures (one row) and its Markdown document.
 
     The lines are decoded once into a table under ``work_root`` (by default
     a fresh folder under the checkpoint folder); every figure reads it.
@@ -116,65 +117,54 @@ def render_report(lines: DataFrame, minutes: int = 5, work_root: str | None = No
     path = work_root or storage.work_dir(spark, "report_lines")
     classified_lines(lines).write.mode("overwrite").parquet(path)
     classified = spark.read.parquet(path)
-    events = classified.filter(F.col("kind") == "event").select(*EVENT_COLUMNS)
-    accepted = resolve.valid_changes(events)
-    figures = report_summary(lines, minutes, classified).first()
-    per_op = summary.op_counts(events).collect()
+    accepted = resolve.valid_changes(classified.filter(F.col("kind") == "event").select(*EVENT_COLUMNS))
+    summary = report_summary(lines, minutes, classified)
+    figures = summary.first()
+    spelled = F.when(F.col(OP).isin("INSERT", "UPDATE", "DELETE"), F.col(OP)).otherwise("any other text")
+    operations = accepted.groupBy(spelled.alias(OP)).count().orderBy(F.desc("count"), OP).collect()
     table = metrics.windowed_sales_metrics(resolve.live_rows(resolve.latest_per_key(accepted)), minutes)
-    first = metrics.first_windows(table, 10).collect()
-    top = metrics.top_windows_by_revenue(table, 5).collect()
-    example = audit.first_correction_history(accepted).collect()
-
-    out = ["# Rolling sales metrics report", ""]
-    out += ["## 1. Raw event stream", "", f"- total events: {sum(r['events'] for r in per_op)}"]
-    out += [f"- {r[OP]}: {r['events']}" for r in per_op]
-    out += [f"- rejected lines: {figures['rejected_lines']}", ""]
-    out += [
-        "## 2. CDC resolution",
+    window = lambda r: [r["window_start"], r[STORE], _money(r["total_revenue"]), r["total_units"], r["transaction_count"]]
+    titles = ["From", "Store", "Revenue", "Units", "Sales"]
+    document = [
+        "# Store sales from the change log",
         "",
-        f"- unique transaction_ids seen: {figures['keys_seen']}",
-        f"- resolved to latest state: {figures['live_keys']}",
-        f"- voided (DELETE) transactions excluded: {figures['voided_keys']}",
-        f"- corrections applied (UPDATE events): {figures['corrections']}",
+        f"{_money(figures['total_revenue'])} from {figures['total_units']:,} units, "
+        f"in {figures['metric_rows']:,} store windows of {minutes} minutes.",
         "",
-    ]
-    if example:
-        key = example[0][KEY]
-        out += [f"**Example: transaction `{key}`**", "", "| op | op_seq | quantity | event_ts |", "|---|---|---|---|"]
-        out += [f"| {r['op']} | {r['op_seq']} | {_cell(r['quantity'])} | {_cell(r['event_ts'])} |" for r in example]
-        resolved = example[0]["resolved_quantity"]
-        shown = "voided" if resolved is None else f"quantity = **{resolved}**"
-        out += ["", f"Resolved state used in aggregation: {shown}.", ""]
-    out += [
-        f"## 3. Rolling sales metrics: {minutes}-minute tumbling windows",
+        "## Best windows",
         "",
-        f"- total windows produced: {figures['metric_rows']}",
-        f"- total revenue across all windows: {_fmt_money(figures['total_revenue'])}",
-        f"- total units across all windows: {figures['total_units']}",
+        *_table(titles, [window(r) for r in metrics.top_windows_by_revenue(table, 5).collect()]),
+        "## Opening windows",
         "",
-        "**First 10 windows:**",
+        *_table(titles, [window(r) for r in metrics.first_windows(table, 10).collect()]),
+        "## From changes to sales",
         "",
-        "| window_start | store_id | total_revenue | total_units | transaction_count |",
-        "|---|---|---|---|---|",
-    ]
-    out += [
-        f"| {_cell(r['window_start'])} | {_cell(r['store_id'])} | {_fmt_money(r['total_revenue'])} | "
-        f"{_cell(r['total_units'])} | {r['transaction_count']} |"
-        for r in first
+        *_table(
+            ["Sales in the log", "Still valid", "Voided", "Corrections", "Unreadable lines"],
+            [[figures[c] for c in ("keys_seen", "live_keys", "voided_keys", "corrections", "rejected_lines")]],
+        ),
+        *_table(["Operation", "Changes"], [[r[OP], r["count"]] for r in operations]),
+        "## A corrected sale",
+        "",
+        *_sale_history(accepted),
     ]
-    out += ["", "**Top 5 windows by revenue:**", "", "| window_start | store_id | total_revenue |", "|---|---|---|"]
-    out += [f"| {_cell(r['window_start'])} | {_cell(r['store_id'])} | {_fmt_money(r['total_revenue'])} |" for r in top]
-    return "\n".join(out) + "\n"
+    return summary, "\n".join(document)
 
 
-def write_report(spark: SparkSession, document: str, path: str) -> None:
-    """Store the Markdown document as a single text file under ``path``."""
+def _written(spark: SparkSession, document: str) -> str:
+    path = storage.work_dir(spark, "reports") + "/store_sales.md"
     storage.write_text(spark, path, document)
+    return path
+
+
+def offline_cdc_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report for the JSON-lines files of ``folder`` and return its figures in one row."""
+    figures, document = build_report(tables.read_event_lines(spark, folder))
+    _written(spark, document)
+    return figures
 
 
 def cdc_report_document(spark: SparkSession, folder: str) -> DataFrame:
-    """Render the report for the JSON-lines files of ``folder``; one row holding the Markdown."""
-    document = render_report(tables.read_event_lines(spark, folder))
-    path = storage.work_dir(spark, "reports") + "/rolling_metrics_report.md"
-    write_report(spark, document, path)
-    return spark.createDataFrame([(path, document)], "path string, markdown string")
+    """Write the report for the JSON-lines files of ``folder``; one row with its path and Markdown."""
+    _, document = build_report(tables.read_event_lines(spark, folder))
+    return spark.createDataFrame([(_written(spark, document), document)], "path string, markdown string")

@@ -97,7 +97,7 @@ def read_jsonl_lines(
     """
     reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if not with_line_numbers:
-        return reader.text(path).select(
+        return reader.text(path, lineSep="\n").select(
             F.col("_metadata.file_name").alias("file_name"),
             F.lit(None).cast("int").alias("line_no"),
             F.col("value").alias("line"),
