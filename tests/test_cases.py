@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstream.functions import windows
-from tillstream.operators import merge, metrics, resolve, summary
+from tillstream.operators import audit, merge, metrics, resolve, summary
 from tillstream.schema import EVENT_SCHEMA
 
 D = datetime(2026, 6, 1)
@@ -242,12 +242,32 @@ def test_merge_into_needs_a_merge_capable_table(spark):
 
 
 def test_number_in_order_spans_partitions(spark, tmp_path):
-    from tillstream.operators import audit
-
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"))
-    for limit in (0, 10_000):
-        got = audit.number_in_order(df.repartition(5), [F.col("v")], str(tmp_path / f"n{limit}"), limit).collect()
-        assert sorted((r["v"], r["position"]) for r in got) == [(v, v + 1) for v in range(5000)]
+    got = audit.number_in_order(df.repartition(5), [F.col("v")], str(tmp_path / "n")).collect()
+    assert sorted((r["v"], r["position"]) for r in got) == [(v, v + 1) for v in range(5000)]
+
+
+def test_changes_of_one_hot_sale_are_spread(spark):
+    # Made-up log: one sale has most of the changes.
+    log = spark.range(0, 60_000, 1, 8).selectExpr(
+        "concat('E', id) as event_id", "if(id % 10 < 8, 'hot', concat('T', id % 997)) as transaction_id", "'UPDATE' as op",
+        "int(id) as op_seq", "timestamp_ntz'2026-06-01 09:00:00' as event_ts", "'S' as store_id", "'P' as product_id",
+        "int(id % 7) as quantity", "1.5D as unit_price", "'card' as payment_type",
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        tasks = audit.correction_audit(log).groupBy("transaction_id", F.spark_partition_id()).count().collect()
+        hot = [r["count"] for r in tasks if r["transaction_id"] == "hot"]
+        assert sum(r["count"] for r in tasks) == 60_000 and sum(hot) == 48_000 and max(hot) < 24_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
 
 
 def test_kafka_source_and_sink_name_the_missing_connector(spark):

@@ -50,15 +50,19 @@ def resolved_quantity(changes: DataFrame) -> DataFrame:
     )
 
 
-def correction_audit(changes: DataFrame) -> DataFrame:
-    """Every distinct valid change of each corrected key beside the key's resolved quantity."""
-    corrected = (
-        valid_changes(changes).filter(F.col(OP) == F.lit("UPDATE")).select(KEY).distinct()
-    )
-    history = distinct_valid_changes(changes, HISTORY_COLUMNS).join(corrected, KEY, "left_semi")
-    return history.join(resolved_quantity(changes), KEY, "left").select(
-        *HISTORY_COLUMNS, "resolved_quantity"
-    )
+def correction_audit(changes: DataFrame, shares: int = 8) -> DataFrame:
+    """Every distinct valid change of each corrected key beside the key's resolved quantity.
+
+    The changes of a key are dealt over ``shares`` tasks by event, and the one
+    row with the key's outcome is sent to each, so a key with very many
+    changes does not end up in one task.
+    """
+    corrected = valid_changes(changes).filter(F.col(OP) == F.lit("UPDATE")).select(KEY).distinct()
+    outcomes = resolved_quantity(changes).join(corrected, KEY, "left_semi")
+    outcomes = outcomes.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    share = F.pmod(F.hash(EVENT_ID), F.lit(shares))
+    history = distinct_valid_changes(changes, HISTORY_COLUMNS).withColumn("_share", share)
+    return history.join(outcomes, [KEY, "_share"]).select(*HISTORY_COLUMNS, "resolved_quantity")
 
 
 def first_correction_history(changes: DataFrame, work_root: str | None = None) -> DataFrame:
@@ -92,20 +96,14 @@ def first_correction_history(changes: DataFrame, work_root: str | None = None) -
     )
 
 
-def number_in_order(
-    df: DataFrame, order: list, work_root: str | None = None, single_task_limit: int = 100_000
-) -> DataFrame:
+def number_in_order(df: DataFrame, order: list, work_root: str | None = None) -> DataFrame:
     """Add ``position`` = 1, 2, ... in ``order`` over all rows.
 
-    The rows are counted first.  Up to ``single_task_limit`` rows are
-    numbered by one ordered window (a bounded amount for one task).  Larger
-    inputs are range-partitioned and sorted, tagged with their partition and
+    The rows are range-partitioned and sorted, tagged with their partition and
     written once (so every later step sees the same partitions); each
     partition numbers its own rows, and a prefix sum over the per-partition
     counts (one row per partition) gives each partition's offset.
     """
-    if df.count() <= single_task_limit:
-        return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
     spark = df.sparkSession
     path = work_root or storage.work_dir(spark, "numbering")
     df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).write.mode("overwrite").parquet(path)
@@ -173,18 +171,14 @@ def redelivered_events(changes: DataFrame) -> DataFrame:
 def op_seq_ties(changes: DataFrame) -> DataFrame:
     """Keys whose highest sequence is carried by two or more distinct events.
 
-    The top sequence per key is an aggregate (partial on the map side); rows
-    at it are counted per (key, sequence) with a two-phase distinct count,
-    so no key's rows are gathered in one place even when it is very large.
+    Events are counted per key and sequence, then the highest sequence of each
+    key is kept. Both steps sum up before they shuffle, so no key's rows are
+    gathered in one place even when it has very many.
     """
-    valid = valid_changes(changes.select(KEY, OP, SEQ, EVENT_ID))
-    top = valid.groupBy(KEY).agg(F.max(SEQ).alias(SEQ))
-    at_top = valid.join(top, [KEY, SEQ], "left_semi")
-    return (
-        at_top.groupBy(KEY, SEQ)
-        .agg(F.count_distinct(EVENT_ID).alias("events"), F.min(EVENT_ID).alias("winner_event_id"))
-        .filter(F.col("events") >= 2)
-    )
+    events = valid_changes(changes.select(KEY, OP, SEQ, EVENT_ID)).select(KEY, SEQ, EVENT_ID).distinct()
+    sequences = events.groupBy(KEY, SEQ).agg(F.count(EVENT_ID).alias("events"), F.min(EVENT_ID).alias("winner_event_id"))
+    top = sequences.groupBy(KEY).agg(F.max(F.struct(SEQ, "events", "winner_event_id")).alias("top"))
+    return top.select(KEY, "top.*").filter(F.col("events") >= 2)
 
 
 def orphan_changes(changes: DataFrame, state: DataFrame) -> DataFrame:

@@ -87,37 +87,17 @@ def validate_change_log(changes: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_transactions(changes: DataFrame, rsd: float = 0.01, exact_below: int = 5_000) -> DataFrame:
+def approx_distinct_transactions(changes: DataFrame, log_registers: int = 14) -> DataFrame:
     """Per store and day of the change time: distinct keys within 5%, and the exact row count.
 
-    Every group is first sketched with HyperLogLog++ (1% relative standard
-    deviation, merged map-side, so a hot store costs no more than a cold
-    one).  A sketch has no sparse mode, so in a group of a few dozen keys a
-    single register collision is already a miss of several percent; groups
-    the sketch puts below ``exact_below`` keys are therefore counted
-    exactly, with a two-phase distinct count over their rows only.  Larger
-    groups keep the sketch, whose error there stays far inside 5%.
+    Every group is one sketch of 2 to the power ``log_registers`` registers (a
+    standard error of about 0.8%), merged map-side, so a hot store costs no
+    more than a cold one. The sketch keeps small groups as lists of hashes,
+    which makes their counts all but exact.
     """
-    rows = changes.select(STORE, F.to_date(F.col(EVENT_TS)).alias("event_date"), KEY)
-    sketched = rows.groupBy(STORE, "event_date").agg(
-        F.approx_count_distinct(F.col(KEY), rsd).alias("_estimate"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    small = sketched.filter(F.col("_estimate") < exact_below).select(
-        F.col(STORE).alias("_s"), F.col("event_date").alias("_d")
-    )
-    same_group = F.col(STORE).eqNullSafe(F.col("_s")) & F.col("event_date").eqNullSafe(F.col("_d"))
-    exact = (
-        rows.join(small, same_group, "left_semi")
-        .groupBy(STORE, "event_date")
-        .agg(F.count_distinct(F.col(KEY)).alias("_exact"))
-        .select(F.col(STORE).alias("_s"), F.col("event_date").alias("_d"), "_exact")
-    )
-    return sketched.join(exact, same_group, "left").select(
-        STORE,
-        "event_date",
-        F.coalesce(F.col("_exact"), F.col("_estimate")).alias("approx_keys"),
-        "rows",
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(KEY, F.lit(log_registers)))
+    return changes.groupBy(STORE, F.to_date(EVENT_TS).alias("event_date")).agg(
+        F.coalesce(sketch, F.lit(0)).alias("approx_keys"), F.count(F.lit(1)).alias("rows")
     )
 
 
