@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -82,14 +83,28 @@ def encode(text: Column, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTER
     return encoded(text)
 
 
-def id_bytes(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit numbers in one binary value."""
+def round_trip_digests(text: Column, ranks: Mapping[bytes, int], known_words: int = 1 << 17) -> Column:
+    """n_tokens, and the SHA-256 of the ids (little-endian, 32 bits each) and of the bytes they decode to.
 
-    @F.arrow_udf("binary")
-    def packed(rows: pa.Array) -> pa.Array:
-        return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in rows], pa.binary())
+    Texts are encoded and decoded one at a time, and neither ids nor bytes leave the task.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digested(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        split, words = regex.compile(SPLIT_PATTERN).findall, _Words(ranks)
+        pieces = {rank: token for token, rank in ranks.items()}
+        kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = b"".join(map(words.__getitem__, split(text.as_py() or "")))
+                decoded = b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded).hexdigest()))
+                if len(words) > known_words:
+                    words.clear()
+            yield pa.array(rows, kind)
 
-    return packed(ids)
+    return digested(text)
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:

@@ -131,10 +131,5 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document into byte-level BPE tokens and decode them; the digests of both."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    encoded = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    digests = byte_bpe.round_trip_digests(F.col("text"), ranks).alias("digests")
+    return read_table(spark, folder, "documents").select("doc_id", digests).select("doc_id", "digests.*")
