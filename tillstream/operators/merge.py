@@ -94,6 +94,24 @@ def merge_touched_by_sequence(state: DataFrame, changes: DataFrame, keys: DataFr
     return snapshot, old_rows, new_rows
 
 
+def fold_history(base: DataFrame, history: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """One row per key of a base snapshot or its appended history: the best one, tombstones kept.
+
+    The highest sequence wins, then the smallest event id, the base row, and
+    the lowest batch. ``history_rows`` counts the history rows of the key,
+    repeated ones included. One aggregation, partial on the map side, does
+    both, so a key with a long history is reduced before the shuffle.
+    """
+    rows = history.select(*EVENT_COLUMNS, F.col(batch_col).alias(_BATCH)).unionByName(
+        _event_rows(base), allowMissingColumns=True
+    )
+    is_history = F.col(_BATCH).isNotNull()
+    order = [(-F.col(SEQ).cast("long")).alias("_s"), F.col(EVENT_ID).isNull().alias("_n"), EVENT_ID, is_history.alias("_h"), _BATCH]
+    best = F.min(F.struct(*order, F.struct(*(c for c in EVENT_COLUMNS if c != KEY)).alias("row")))
+    folded = rows.groupBy(KEY).agg(best.alias("_best"), F.count_if(is_history).alias("history_rows"))
+    return folded.select(KEY, "_best.row.*", "history_rows").select(*EVENT_COLUMNS, "history_rows")
+
+
 def merge_into_table(winners: DataFrame, table: str) -> None:
     """Apply resolved batch winners to a merge-capable table with ``MERGE INTO``, by sequence.
 

@@ -1,21 +1,26 @@
 """Jobs that keep the current-state and metrics tables, each taking (spark, folder).
 
-Tables are written as versioned snapshots under the cluster's shared
-checkpoint folder (see :mod:`tillstream.sources.storage`): a job writes a new
-version and never overwrites the one it reads.  The returned DataFrame is
-read back from the written table, so callers get the stored result and a
-short lineage.
+Tables are written as versioned snapshots (see
+:mod:`tillstream.sources.storage`): a job writes a new version and never
+overwrites the one it reads.  Each job takes the table's path as ``root``, so
+that later runs find it; without one it writes a table of its own under the
+cluster's shared checkpoint folder.  The returned DataFrame is read back from
+the written table, so callers get the stored result and a short lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators import merge, metrics, replay, resolve
 from tillstream.schema import EVENT_COLUMNS, KEY, STATE_COLUMNS
 from tillstream.sources import storage, tables
 
+_log = logging.getLogger(__name__)
+
 
 def rebuild_current_state_table(changes: DataFrame, state_root: str, version: int = 0) -> str:
     """Resolve a whole change log and write it as the current-state table (live rows)."""
@@ -23,10 +28,10 @@ def rebuild_current_state_table(changes: DataFrame, state_root: str, version: in
     return storage.write_version(live.select(*EVENT_COLUMNS), state_root, version)
 
 
-def rebuild_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch job: resolve the change log into a freshly written current-state table."""
-    root = storage.work_dir(spark, "current_state")
-    rebuild_current_state_table(tables.read_changes(spark, folder), root)
+def rebuild_current_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Batch job: resolve the change log into the next version of the current-state table."""
+    root = root or storage.work_dir(spark, "current_state")
+    rebuild_current_state_table(tables.read_changes(spark, folder), root, storage.next_version(spark, root))
     return storage.read_latest(spark, root)
 
 
@@ -40,10 +45,11 @@ def refresh_metrics(spark: SparkSession, state: DataFrame, metrics_root: str, ve
     return storage.read_version(spark, metrics_root, version).count()
 
 
-def refresh_metrics_table(spark: SparkSession, folder: str, minutes: int = 5) -> DataFrame:
-    """Read the stored state, overwrite the metrics table and return its rows."""
-    root = storage.work_dir(spark, "metrics")
-    refresh_metrics(spark, tables.read_state(spark, folder), root, 0, minutes)
+def refresh_metrics_table(spark: SparkSession, folder: str, minutes: int = 5, root: str | None = None) -> DataFrame:
+    """Read the stored state, replace the metrics table, log its row count and return its rows."""
+    root = root or storage.work_dir(spark, "metrics")
+    written = refresh_metrics(spark, tables.read_state(spark, folder), root, storage.next_version(spark, root), minutes)
+    _log.info("%d metrics rows written to %s", written, root)
     return storage.read_latest(spark, root)
 
 
@@ -62,11 +68,11 @@ def merge_into_state_table(
     return storage.read_version(spark, state_root, version)
 
 
-def merge_changes_into_state(spark: SparkSession, folder: str) -> DataFrame:
+def merge_changes_into_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Upsert the change log into the stored snapshot by sequence; a new snapshot with tombstones."""
-    root = storage.work_dir(spark, "state")
-    stored = tables.read_state(spark, folder)
-    merged = merge_into_state_table(spark, root, tables.read_changes(spark, folder), 0, previous=stored)
+    root = root or storage.work_dir(spark, "state")
+    stored, version = tables.read_state(spark, folder), storage.next_version(spark, root)
+    merged = merge_into_state_table(spark, root, tables.read_changes(spark, folder), version, previous=stored)
     return merged.select(*EVENT_COLUMNS)
 
 
@@ -95,13 +101,20 @@ def write_state_history(history: DataFrame, root: str) -> None:
     history.sortWithinPartitions(replay.BATCH, KEY).write.mode("overwrite").parquet(root)
 
 
-def state_as_of(spark: SparkSession, root: str, batch_start) -> DataFrame:
-    """The state snapshot after ``batch_start``: each key's newest history row up to it."""
+def state_as_of(spark: SparkSession, root: str, batch_start=None) -> DataFrame:
+    """The state after ``batch_start``, or after the last batch: each key's newest history row up to it."""
     batch = F.col(replay.BATCH)
-    # Rows of the stored starting snapshot carry no batch and precede all batches.
-    rows = spark.read.parquet(root).filter(batch.isNull() | (batch <= F.lit(batch_start)))
-    w = Window.partitionBy(KEY).orderBy(batch.desc_nulls_last())
-    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", replay.BATCH)
+    rows = spark.read.parquet(root)
+    if batch_start is not None:
+        # Rows of the stored starting snapshot carry no batch and precede all batches.
+        rows = rows.filter(batch.isNull() | (batch <= F.lit(batch_start)))
+    return resolve.pick_one_per_key(rows, [batch.desc_nulls_last()]).drop(replay.BATCH)
+
+
+def _write_history_after(state: DataFrame, batches: DataFrame, root: str) -> None:
+    """Write the starting state, as rows without a batch, and what each batch changed."""
+    start = state.select(F.lit(None).cast("timestamp").alias(replay.BATCH), *STATE_COLUMNS)
+    write_state_history(start.unionByName(batches.select(replay.BATCH, *STATE_COLUMNS)), root)
 
 
 def merge_state_by_sequence(spark: SparkSession, folder: str, history_root: str | None = None) -> DataFrame:
@@ -115,27 +128,20 @@ def merge_state_by_sequence(spark: SparkSession, folder: str, history_root: str
     changes = replay.with_arrival_batch(tables.read_changes(spark, folder))
     history = replay.sequence_history(changes.select(*EVENT_COLUMNS, replay.BATCH), initial_state=state)
     root = history_root or storage.work_dir(spark, "state_history")
-    # The stored snapshot goes in first (as the oldest batch), then every batch's changed rows.
-    first = F.lit(None).cast("timestamp")
-    write_state_history(
-        state.select(first.alias(replay.BATCH), *STATE_COLUMNS).unionByName(
-            history.select(replay.BATCH, *STATE_COLUMNS)
-        ),
-        root,
-    )
-    final = merge.merge_by_sequence(state, changes)
-    return resolve.live_rows(final).select(*EVENT_COLUMNS)
-
-
-def merge_state_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply arrival-hour batches to the stored live state, the later batch winning."""
-    state = tables.read_state(spark, folder)
+    _write_history_after(state, history, root)
+    return resolve.live_rows(state_as_of(spark, root)).select(*EVENT_COLUMNS)
+
+
+def merge_state_by_arrival(spark: SparkSession, folder: str, history_root: str | None = None) -> DataFrame:
+    """Apply arrival-hour batches to the stored live state, the later batch winning.
+
+    The history has the same form as that of :func:`merge_state_by_sequence`.
+    """
+    state = resolve.live_rows(tables.read_state(spark, folder))
     changes = replay.with_arrival_batch(tables.read_changes(spark, folder))
-    winners = replay.batch_winners(changes.select(*EVENT_COLUMNS, replay.BATCH))
-    root = storage.work_dir(spark, "state_history_by_arrival")
-    write_state_history(winners.select(replay.BATCH, *STATE_COLUMNS), root)
-    final = merge.merge_by_arrival(state, changes, replay.BATCH)
-    return final.select(*EVENT_COLUMNS)
+    root = history_root or storage.work_dir(spark, "state_history_by_arrival")
+    _write_history_after(state, replay.batch_winners(changes.select(*EVENT_COLUMNS, replay.BATCH)), root)
+    return resolve.live_rows(state_as_of(spark, root)).select(*EVENT_COLUMNS)
 
 
 def bootstrap_state_table(spark: SparkSession, state_root: str, first_batch: DataFrame) -> DataFrame:
@@ -148,12 +154,12 @@ def bootstrap_state_table(spark: SparkSession, state_root: str, first_batch: Dat
     return storage.read_version(spark, state_root, 0)
 
 
-def bootstrap_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Bootstrap a new state table from the earliest arrival hour of the change log."""
+def bootstrap_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Create the state table from the earliest arrival hour of the change log; an existing one stays as it is."""
     changes = replay.with_arrival_batch(tables.read_changes(spark, folder))
     first_hour = changes.agg(F.min(replay.BATCH).alias(replay.BATCH))
     first = changes.join(F.broadcast(first_hour), replay.BATCH, "left_semi")
-    root = storage.work_dir(spark, "bootstrap_state")
+    root = root or storage.work_dir(spark, "bootstrap_state")
     return bootstrap_state_table(spark, root, first).select(*EVENT_COLUMNS)
 
 
@@ -170,3 +176,22 @@ def batch_restated_windows(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose final state differs between the arrival and the sequence rule."""
     return replay.arrival_order_conflicts(tables.read_changes(spark, folder))
+
+
+def state_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival-hour batch: the live sales it inserted, updated or removed, for downstream copies."""
+    return replay.state_change_feed(tables.read_changes(spark, folder), tables.read_state(spark, folder))
+
+
+def state_compaction(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Fold the appended state history into the next base snapshot and log how many rows it replaced.
+
+    The new base keeps tombstones and holds, per key, the number of history
+    rows it stands for; readers need the folded history no longer.
+    """
+    root = root or storage.work_dir(spark, "compacted_state")
+    folded = merge.fold_history(tables.read_state(spark, folder), tables.read_state_history(spark, folder))
+    storage.write_version(folded, root, storage.next_version(spark, root))
+    base = storage.read_latest(spark, root)
+    _log.info("%d history rows folded into %s", base.agg(F.sum("history_rows")).first()[0] or 0, root)
+    return base

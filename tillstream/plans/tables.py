@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.windows import with_window
-from tillstream.operators import audit, metrics, resolve, summary
+from tillstream.operators import audit, metrics, resolve, sales, summary
 from tillstream.schema import EVENT_COLUMNS, EVENT_ID, KEY, OP
 from tillstream.sources import tables
 
@@ -207,16 +207,6 @@ def read_live_state(spark: SparkSession, folder: str) -> DataFrame:
     return resolve.live_rows(tables.read_state(spark, folder))
 
 
-def refresh_metrics_view(spark: SparkSession, folder: str, minutes: int = 5) -> DataFrame:
-    """Windowed store metrics over the live rows of the stored state."""
-    return metrics.windowed_sales_metrics(read_live_state(spark, folder), minutes)
-
-
-def quarantine_invalid_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Change rows with a null key, operation or sequence, with the first null as reason."""
-    return resolve.quarantine_invalid(_changes(spark, folder))
-
-
 def correction_impact_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store: corrected keys and the revenue change corrections and voids made."""
     return audit.correction_impact_by_store(_changes(spark, folder))
@@ -230,3 +220,23 @@ def void_lag_by_store(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_store_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and hour of the day: revenue, units and sales over the live sales."""
     return metrics.hourly_store_profile(metrics.live_for_metrics(_changes(spark, folder)))
+
+
+def top_products_by_store(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each store's best-selling products by revenue, after corrections and voids."""
+    return sales.top_products_by_store(_changes(spark, folder), k)
+
+
+def missed_voids(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that count as live only because their void is misspelled."""
+    return sales.missed_voids(_changes(spark, folder))
+
+
+def daily_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and day: sales as known at the day's close beside the final ones."""
+    return sales.daily_close_restatement(_changes(spark, folder))
+
+
+def longest_store_silence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and day: the longest stretch without any change event."""
+    return sales.longest_store_silence(_changes(spark, folder))

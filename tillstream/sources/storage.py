@@ -148,6 +148,12 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     return versions[-1] if versions else None
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """The number after the newest complete version; 0 for a new table."""
+    newest = latest_version(spark, root)
+    return 0 if newest is None else newest + 1
+
+
 def write_version(
     df: DataFrame, root: str, version: int, partitions: int | None = None, partition_by: list[str] | None = None
 ) -> str:

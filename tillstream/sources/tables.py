@@ -10,6 +10,7 @@ CHANGES = "pos_changes"
 STATE = "pos_state"
 MESSAGES = "pos_messages"
 EVENT_LINES = "pos_event_lines"
+STATE_HISTORY = "pos_state_history"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,3 +40,8 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
 def read_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw JSON-lines text, one row per line: file_name, line_no, line."""
     return read_table(spark, folder, EVENT_LINES)
+
+
+def read_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """State rows appended since the snapshot: its columns plus ``batch_id``."""
+    return read_table(spark, folder, STATE_HISTORY)
