@@ -57,43 +57,6 @@ def merge_by_arrival(state: DataFrame | None, changes: DataFrame, batch_col: str
     return final.filter(~is_void()).select(*STATE_COLUMNS)
 
 
-def merge_batch_by_arrival(state: DataFrame | None, winners: DataFrame, broadcast_keys: bool) -> DataFrame:
-    """One batch under the arrival rule: its winners replace their keys, voids remove them.
-
-    ``winners`` holds one resolved row per key of the batch.  The state keeps
-    every key the batch does not touch (an anti join, broadcasting the
-    batch's keys when the caller has checked they are few).
-    """
-    keys = winners.select(KEY)
-    upserts = winners.filter(~is_void()).select(*STATE_COLUMNS)
-    if state is None:
-        return upserts
-    kept = _event_rows(state).join(F.broadcast(keys) if broadcast_keys else keys, KEY, "left_anti")
-    return kept.select(*STATE_COLUMNS).unionByName(upserts)
-
-
-def touched_keys(changes: DataFrame) -> DataFrame:
-    """Distinct keys that have at least one valid change in ``changes``."""
-    return valid_changes(changes).select(KEY).distinct()
-
-
-def merge_touched_by_sequence(state: DataFrame, changes: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sequence merge that ranks only the keys a batch touches.
-
-    ``keys`` holds the batch's distinct keys and must be small enough to
-    broadcast (the caller checks its size).  State rows of other keys pass
-    through a broadcast anti join, so the state is scanned but not shuffled.
-    Returns ``(snapshot, old_rows, new_rows)``: the full new snapshot, and the
-    touched keys' rows before and after the merge.
-    """
-    small = F.broadcast(keys)
-    untouched = _event_rows(state).join(small, KEY, "left_anti")
-    old_rows = _event_rows(state).join(small, KEY, "left_semi")
-    new_rows = latest_per_key(old_rows.unionByName(_event_rows(valid_changes(changes)))).select(*EVENT_COLUMNS)
-    snapshot = untouched.unionByName(new_rows).select(*STATE_COLUMNS)
-    return snapshot, old_rows, new_rows
-
-
 def fold_history(base: DataFrame, history: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """One row per key of a base snapshot or its appended history: the best one, tombstones kept.
 

@@ -185,37 +185,38 @@ def restatement_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def restate_touched_buckets(
-    previous: DataFrame,
-    state: DataFrame,
-    old_rows: DataFrame,
-    new_rows: DataFrame,
-    minutes: int = 5,
-) -> DataFrame:
-    """New metrics table after a merge, recomputing only the buckets it can have changed.
-
-    ``previous`` is the published metrics table before the merge, ``state``
-    the merged snapshot, and ``old_rows`` / ``new_rows`` the touched keys'
-    rows before and after.  The affected buckets are the old buckets of the
-    touched keys (a sale can leave a window or be voided) and their new
-    buckets; they number at most twice the touched keys, so they are
-    broadcast.  Other published rows are kept as they are.
-    """
-    ntz = windows.is_ntz(state, EVENT_TS)
+def signed_sums(live: DataFrame, sign: int = 1, minutes: int = 5) -> DataFrame:
+    """What live rows add to their store windows (or take away, with ``sign`` -1), exactly."""
+    ntz = windows.is_ntz(live, EVENT_TS)
+    amount = money.exact_amount(F.col(QUANTITY), F.col(PRICE))
+    present = lambda value: value.isNotNull().cast("long") * sign
+    return live.filter(F.col(EVENT_TS).isNotNull()).select(
+        windows.window_start(F.col(EVENT_TS), minutes, ntz).alias("window_start"),
+        STORE,
+        (amount if sign > 0 else -amount).alias("_amount"),
+        present(amount).alias("_amounts"),
+        (F.col(QUANTITY).cast("long") * sign).alias("_units"),
+        present(F.col(QUANTITY)).alias("_quantities"),
+        F.lit(sign).cast("long").alias("transaction_count"),
+    )
+
 
-    def buckets_of(rows: DataFrame) -> DataFrame:
-        live = live_rows(rows).filter(F.col(EVENT_TS).isNotNull())
-        return live.select(windows.window_start(F.col(EVENT_TS), minutes, ntz).alias("window_start"), STORE)
+def metrics_from_sums(sums: DataFrame, minutes: int = 5) -> DataFrame:
+    """Store metrics from rows of :func:`signed_sums` or of an earlier result of this function.
 
-    affected = F.broadcast(buckets_of(old_rows).unionByName(buckets_of(new_rows)).distinct())
-    in_affected = (F.col("window_start") == F.col("_aw")) & F.col(STORE).eqNullSafe(F.col("_as"))
-    aff = affected.select(F.col("window_start").alias("_aw"), F.col(STORE).alias("_as"))
-    kept = previous.join(aff, in_affected, "left_anti")
-    candidates = live_rows(state).filter(F.col(EVENT_TS).isNotNull()).withColumn(
-        "window_start", windows.window_start(F.col(EVENT_TS), minutes, ntz)
+    The exact sums stay in the table beside the published columns, so that the
+    next changes can be added to them. Windows without sales disappear.
+    """
+    parts = ["_amount", "_amounts", "_units", "_quantities", "transaction_count"]
+    total = sums.groupBy("window_start", STORE).agg(*(F.sum(c).alias(c) for c in parts)).filter("transaction_count > 0")
+    return total.select(
+        "window_start",
+        windows.window_end(F.col("window_start"), minutes).alias("window_end"),
+        STORE,
+        F.when(F.col("_amounts") > 0, money.cents_double(F.col("_amount"))).alias("total_revenue"),
+        F.when(F.col("_quantities") > 0, F.col("_units")).alias("total_units"),
+        *("transaction_count", "_amount", "_amounts", "_units", "_quantities"),
     )
-    rows = candidates.join(aff, in_affected, "left_semi").drop("window_start")
-    return kept.unionByName(windowed_sales_metrics(rows, minutes))
 
 
 def hourly_store_profile(live: DataFrame, ts_col: str = EVENT_TS) -> DataFrame:

@@ -128,6 +128,11 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_VERSION_PREFIX}{int(version)}"
 
 
+def is_complete(spark: SparkSession, root: str, version: int) -> bool:
+    """Whether a version has finished writing."""
+    return exists(spark, version_path(root, version) + "/_SUCCESS")
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose snapshot finished writing, ascending."""
     out = []
@@ -137,15 +142,16 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
                 v = int(name[len(_VERSION_PREFIX):])
             except ValueError:
                 continue
-            if exists(spark, version_path(root, v) + "/_SUCCESS"):
+            if is_complete(spark, root, v):
                 out.append(v)
     return sorted(out)
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """Newest complete version, optionally strictly below ``below``."""
-    versions = [v for v in complete_versions(spark, root) if below is None or v < below]
-    return versions[-1] if versions else None
+    names = (n[len(_VERSION_PREFIX):] for n in list_children(spark, root) if n.startswith(_VERSION_PREFIX))
+    versions = sorted((int(n) for n in names if n.lstrip("-").isdigit()), reverse=True)
+    return next((v for v in versions if (below is None or v < below) and is_complete(spark, root, v)), None)
 
 
 def next_version(spark: SparkSession, root: str) -> int:
