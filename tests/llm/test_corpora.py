@@ -41,6 +41,19 @@ def test_shared_lines(spark, odd, clashing, empty, keep_first):
         assert left == Counter(dict.fromkeys(shared, 1) if keep_first else {})
 
 
+def test_a_repeated_row_keeps_the_first_copy_of_a_line(spark):
+    # Of three hashes in one partition, the middle one is inside and the others touch its edges.
+    places = [(high, 0, doc, 5, position) for high in (1, 2, 3) for doc in (1, 1, 2, 3) for position in (0, 4)]
+    lines = spark.createDataFrame(places, "high long, low long, doc_id long, text_hash long, position int").coalesce(1)
+    for least in (1, 3):
+        dropped = Counter((row["doc_id"], row["position"]) for row in line_dedup.shared_lines(lines, least, keep_first=True).collect())
+        assert dropped == {(1, 4): 6, (2, 0): 3, (2, 4): 3, (3, 0): 3, (3, 4): 3}
+    text = "shared line\nown"
+    documents = spark.createDataFrame([(i, text) for i in (1, 1, 2, 3)], "doc_id long, text string")
+    cleaned = line_dedup.drop_shared_lines(documents, 3, keep_first=True).collect()
+    assert Counter((row["doc_id"], row["cleaned"]["text"]) for row in cleaned) == {(1, text): 2, (2, ""): 1, (3, ""): 1}
+
+
 def test_near_fingerprints_miss_no_link(spark):
     rng = np.random.default_rng(2)
     values = [int(v) for v in rng.integers(-(2**63), 2**63, 150)]

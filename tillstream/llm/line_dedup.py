@@ -50,7 +50,8 @@ def shared_lines(lines: DataFrame, min_documents: int, keep_first: bool = False)
 
     ``lines`` has high, low, doc_id, text_hash and position. With
     ``keep_first``, the first occurrence in order of doc_id, text_hash and
-    position is left out, so that dropping the rest leaves one copy.
+    position is left out with all rows equal to it, so that dropping the rest
+    leaves one copy, or one in each row of a repeated document.
     """
     order = [*_KEY, *_DOCUMENT, "position"]
     ordered = checkpointed(lines.select(order).repartitionByRange(*order).sortWithinPartitions(*order))
@@ -60,7 +61,7 @@ def shared_lines(lines: DataFrame, min_documents: int, keep_first: bool = False)
     counted = documents.groupBy(_KEY).agg(F.count("*").alias("documents"), F.min(F.struct(*_DOCUMENT, "position")).alias("first"))
 
     def streamed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, passed = None, None
+        held, passed, passed_first = None, None, None
         for batch in batches:
             rows = pd.concat([held, batch], ignore_index=True) if held is not None else batch
             if rows.empty:
@@ -72,10 +73,14 @@ def shared_lines(lines: DataFrame, min_documents: int, keep_first: bool = False)
             key = rows[_KEY].to_numpy()
             known = (key == passed).all(axis=1) if passed is not None else np.zeros(len(rows), bool)
             shared = known | (rows["documents"].where(rows["documents"] > 0, seen) >= min_documents)
-            first = run & ~known & (rows["documents"] == 0) | rows["is_first"]
+            place = rows[[*_DOCUMENT, "position"]].to_numpy()
+            firsts = place[np.maximum.accumulate(np.where(run, np.arange(len(rows)), 0))]
+            if known.any():
+                firsts[known] = passed_first
+            first = (place == firsts).all(axis=1) & (rows["documents"] == 0) | rows["is_first"]
             yield rows[shared & ~first if keep_first else shared][[*_DOCUMENT, "position"]]
             last = number == number.iloc[-1]
-            passed = key[-1] if shared.iloc[-1] else None
+            passed, passed_first = (key[-1], firsts[-1]) if shared.iloc[-1] else (None, None)
             held = rows[last] if passed is None else None
 
     is_first = F.struct(*_DOCUMENT, "position").eqNullSafe(F.col("first"))
