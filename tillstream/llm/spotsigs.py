@@ -5,11 +5,17 @@ are not. Each common word is an anchor; the anchor and the next few content
 words after it, common words skipped, form one signature. The set of a
 text's signatures is its fingerprint, and two texts are as alike as the
 Jaccard similarity of their sets (Theobald et al., "SpotSigs", 2008).
+
+Lists, and texts in other languages, have few anchors or none. There each
+content word that no anchor's signature reaches starts one of its own, so that
+every word of a text counts.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +38,8 @@ def signatures(text: Column, chain: int = 2) -> Column:
     A signature is one anchor, or several in a row, with the following
     ``chain`` content words, fewer at the end of the text. The start of a text
     counts as an anchor, and its first word is a signature by itself, so that
-    short texts have some too. Words are runs of letters and digits; a text
+    short texts have some too. A content word with no anchor before it or
+    before the ``chain - 1`` words ahead of it starts a signature without one. Words are runs of letters and digits; a text
     of other characters is one signature. Null and blank texts have none.
     """
     word, other = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}\x01]+"
@@ -41,7 +48,9 @@ def signatures(text: Column, chain: int = 2) -> Column:
 
     def chains(words: Column, bare: Column) -> Column:
         follow = lambda i: (F.get(bare, i + n) for n in range(1, chain))
-        starts = lambda w, i: (i == 0) | F.contains(w, F.lit(_JOINT))
+        anchored = lambda w: F.contains(w, F.lit(_JOINT))
+        reached = lambda i: reduce(or_, (anchored(F.get(words, i - n)) for n in range(1, chain)), i < chain)
+        starts = lambda w, i: (i == 0) | anchored(w) | ~reached(i)
         found = F.transform(words, lambda w, i: F.when(starts(w, i), F.xxhash64(w, *follow(i))))
         return F.array_append(found, F.when(F.btrim(text, F.lit(" \t\n\v\f\r")) != "", F.xxhash64(F.coalesce(F.get(words, F.lit(0)), text))))
 
