@@ -31,12 +31,8 @@ def keep_lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id.
-
-    Documents without an id can't be told apart and stay.
-    """
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates, keep one row: the one with the smallest id, if any has one."""
+    return simhash.one_of_each_group(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -142,4 +142,12 @@ def test_pipeline_stages_keep_the_columns(spark, clashing, empty, tmp_path):
 
 def test_pipeline_keeps_one_copy(spark, odd, tmp_path):
     kept = corpus_pipeline.keep_one_of_near_copies(spark, odd, "").collect()
-    assert Counter(row["doc_id"] for row in kept) == Counter({1: 1, 3: 1, 4: 1, 7: 1, 8: 1, 9: 1, 10: 1, None: 1, 11: 2})
+    assert Counter(row["doc_id"] for row in kept) == Counter({1: 1, 3: 1, 4: 1, 7: 1, 8: 1, 9: 1, 10: 1, None: 1, 11: 1})
+
+
+def test_near_copies_without_an_id_of_their_own_go_too(spark):
+    a, b, c = "one two three four five", "six seven eight nine ten", "red green blue"
+    rows = [(None, a, "y"), (None, a, "x"), (5, b, "z"), (5, b, "y"), (5, c, "x"), (5, c, "x"), (None, c, "a")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a, "x"), (5, b, "y"), (5, c, "x")])

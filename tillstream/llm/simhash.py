@@ -140,12 +140,38 @@ def near_duplicate_groups(
     Null and empty texts share the fingerprint 0. Repeated rows stay repeated.
     A document without id takes part but can't name a group.
     """
-    prints = checkpointed(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    prints = _fingerprints(documents, shingle_words)
+    grouped = _grouped_fingerprints(prints, max_distance)
+    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    components = grouped.join(smallest, "root").select("fingerprint", "component_id")
+    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row of each group of near-duplicates, with all columns of ``documents``.
+
+    It is the row with the smallest ``doc_id``, or one without id if none has
+    any. Ties go by fingerprint, then text, then the other columns. Each
+    fingerprint first comes down to one row, so large groups never meet whole.
+    """
+    grouped = _grouped_fingerprints(_fingerprints(documents, shingle_words), max_distance)
+    best = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "fingerprint")).alias("best")
+    kept = grouped.groupBy("root").agg(best).select("best.fingerprint")
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.struct("doc_id", "text", *others).alias("row"))
+    rows = documents.select(fingerprint(F.col("text"), shingle_words).alias("fingerprint"), row.alias("first"))
+    first = rows.groupBy("fingerprint").agg(F.min("first").alias("first"))
+    return first.join(kept, "fingerprint", "left_semi").select(*(F.col("first.row")[c].alias(c) for c in documents.columns))
+
+
+def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
+    return checkpointed(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+
+
+def _grouped_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its smallest ``doc_id`` as ``first_id`` and its group as ``root``."""
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(near_fingerprints(prints, max_distance))
-    grouped = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    return first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
