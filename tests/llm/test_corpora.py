@@ -54,6 +54,14 @@ def test_a_repeated_row_keeps_the_first_copy_of_a_line(spark):
     assert Counter((row["doc_id"], row["cleaned"]["text"]) for row in cleaned) == {(1, text): 2, (2, ""): 1, (3, ""): 1}
 
 
+def test_shared_lines_tell_null_and_large_ids_apart(spark):
+    large = 2**60
+    rows = [(None, "often\n" * 10 + "large"), *((large + i, "large\nrare") for i in range(1, 10))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    cleaned = {row["doc_id"]: row["cleaned"]["text"] for row in line_dedup.drop_shared_lines(documents, 10).collect()}
+    assert cleaned == {None: "often\n" * 9 + "often"} | {large + i: "rare" for i in range(1, 10)}
+
+
 def test_near_fingerprints_miss_no_link(spark):
     rng = np.random.default_rng(2)
     values = [int(v) for v in rng.integers(-(2**63), 2**63, 150)]

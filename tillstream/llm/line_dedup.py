@@ -53,12 +53,16 @@ def shared_lines(lines: DataFrame, min_documents: int, keep_first: bool = False)
     position is left out with all rows equal to it, so that dropping the rest
     leaves one copy, or one in each row of a repeated document.
     """
-    order = [*_KEY, *_DOCUMENT, "position"]
+    document = ["has_id", *_DOCUMENT]  # without nulls, which would turn the ids of a batch into floats
+    place = [*document, "position"]
+    order = [*_KEY, *place]
+    has_id, doc_id = F.col("doc_id").isNotNull().cast("tinyint"), F.coalesce("doc_id", F.lit(0))
+    lines = lines.withColumns({"has_id": has_id, "doc_id": doc_id})
     ordered = checkpointed(lines.select(order).repartitionByRange(*order).sortWithinPartitions(*order))
     ends = ordered.groupBy(F.spark_partition_id()).agg(F.min(F.struct(_KEY)).alias("a"), F.max(F.struct(_KEY)).alias("b"))
     ends = ends.select(F.inline(F.array("a", "b"))).distinct()  # at most two for each partition
-    documents = ordered.join(F.broadcast(ends), _KEY).groupBy(*_KEY, *_DOCUMENT).agg(F.min("position").alias("position"))
-    counted = documents.groupBy(_KEY).agg(F.count("*").alias("documents"), F.min(F.struct(*_DOCUMENT, "position")).alias("first"))
+    documents = ordered.join(F.broadcast(ends), _KEY).groupBy(*_KEY, *document).agg(F.min("position").alias("position"))
+    counted = documents.groupBy(_KEY).agg(F.count("*").alias("documents"), F.min(F.struct(place)).alias("first"))
 
     def streamed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, passed, passed_first = None, None, None
@@ -66,28 +70,28 @@ def shared_lines(lines: DataFrame, min_documents: int, keep_first: bool = False)
             rows = pd.concat([held, batch], ignore_index=True) if held is not None else batch
             if rows.empty:
                 continue
-            change = lambda columns: (rows[columns] != rows[columns].shift()).any(axis=1)
-            run = change(_KEY)
+            key, places = rows[_KEY].to_numpy(), rows[place].to_numpy()
+            change = lambda values: pd.Series(np.append(True, (values[1:] != values[:-1]).any(axis=1)))
+            run = change(key)
             number = run.cumsum()
-            seen = (run | change(_DOCUMENT)).groupby(number).transform("sum")
-            key = rows[_KEY].to_numpy()
+            seen = (run | change(places[:, :-1])).groupby(number).transform("sum")
             known = (key == passed).all(axis=1) if passed is not None else np.zeros(len(rows), bool)
             shared = known | (rows["documents"].where(rows["documents"] > 0, seen) >= min_documents)
-            place = rows[[*_DOCUMENT, "position"]].to_numpy()
-            firsts = place[np.maximum.accumulate(np.where(run, np.arange(len(rows)), 0))]
+            firsts = places[np.maximum.accumulate(np.where(run, np.arange(len(rows)), 0))]
             if known.any():
                 firsts[known] = passed_first
-            first = (place == firsts).all(axis=1) & (rows["documents"] == 0) | rows["is_first"]
-            yield rows[shared & ~first if keep_first else shared][[*_DOCUMENT, "position"]]
+            first = (places == firsts).all(axis=1) & (rows["documents"] == 0) | rows["is_first"]
+            yield rows[shared & ~first if keep_first else shared][place]
             last = number == number.iloc[-1]
             passed, passed_first = (key[-1], firsts[-1]) if shared.iloc[-1] else (None, None)
             held = rows[last] if passed is None else None
 
-    is_first = F.struct(*_DOCUMENT, "position").eqNullSafe(F.col("first"))
+    is_first = F.struct(place).eqNullSafe(F.col("first"))
     return (
         ordered.join(F.broadcast(counted), _KEY, "left")
         .select(*order, F.coalesce("documents", F.lit(0)).alias("documents"), F.coalesce(is_first, F.lit(False)).alias("is_first"))
-        .mapInPandas(streamed, "doc_id long, text_hash long, position int")
+        .mapInPandas(streamed, "has_id byte, doc_id long, text_hash long, position int")
+        .select(F.when(F.col("has_id") == 1, F.col("doc_id")).alias("doc_id"), "text_hash", "position")
     )
 
 
