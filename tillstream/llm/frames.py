@@ -29,6 +29,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared checkpoint folder, and read from there.
+
+    Like ``checkpointed``, but Spark knows the size of what it reads, and so
+    when a join may broadcast it.
+    """
+    path = storage.work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bucket_of(column: Column, buckets: int, keep: int) -> Column:
     """Whether crc32 of the id as text leaves the remainder ``keep``, to hold rows out of training."""
     return F.coalesce(F.crc32(column.cast("string").cast("binary")) % buckets == keep, F.lit(False))

@@ -7,21 +7,25 @@ and the other tables, and returns one row for each document or page.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import (
     byte_bpe,
+    exact_dedup,
     language_id,
     line_dedup,
     line_quality,
+    merkle,
     mixing,
     simhash,
     spotsigs,
     token_counts,
     toxicity,
     url_filter,
+    whitening,
 )
 from tillstream.llm.frames import bucket_of
 from tillstream.sources.tables import read_table
@@ -133,3 +137,63 @@ def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None)
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
     digests = byte_bpe.round_trip_digests(F.col("text"), ranks).alias("digests")
     return read_table(spark, folder, "documents").select("doc_id", digests).select("doc_id", "digests.*")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Find documents that are equal but for the kind and amount of white space; which row of each group stays."""
+    text = exact_dedup.single_spaced(F.col("text"))
+    groups = exact_dedup.exact_groups(read_table(spark, folder, "documents"), text, "doc_id", F.sha2(text, 256).alias("text_sha256"))
+    return groups.select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding, and how well they are whitened.
+
+    Embeddings are rounded down to whole 64ths. Rows with a null or an entry
+    that is no finite number are left out, and so are vectors of another length
+    than most.
+    """
+    finite = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    rows = read_table(spark, folder, "embeddings").where(F.forall("embedding", finite)).select("vec_id", whole.alias("x"))
+    lengths = rows.groupBy(F.size("x").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    rows = rows.where(F.size("x") == (lengths["length"] if lengths else 0))
+    model = whitening.fit(rows, components=16)
+    columns = "vec_id, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns.replace("vec_id", "vec_id long"))
+    explained = F.array(*map(F.lit, (model.variances / model.total).tolist()))
+    found = rows.select("vec_id", model.deviation(F.col("x")).alias("deviation"), F.posexplode(model.whitened(F.col("x"))).alias("at", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).alias("identity_error"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle tree over all documents by source, and a check of every row against its root.
+
+    To show that the check works, it is run on altered rows for a fifth of the
+    documents: their texts in lower case.
+    """
+    documents = read_table(spark, folder, "documents")
+    digest = lambda text: merkle.record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(bucket_of(F.col("doc_id"), 5, keep=0), digest(lowered))
+    leaves = documents.select(F.col("source").alias("tree"), "doc_id", digest(F.col("text")).alias("leaf"), F.struct("doc_id", altered.alias("altered")).alias("row"))
+    proofs = merkle.manifest(leaves, "doc_id")
+    proofs = proofs.withColumn("folded_root", merkle.folded(F.coalesce("row.altered", "leaf"), F.col("path")))
+    return proofs.select(
+        "row.doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.path_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
