@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.frames import ASCII_SPACE, stored
@@ -41,13 +41,12 @@ def exact_groups(documents: DataFrame, text: Column, *carried: str | Column) ->
     alone, together, width = [], [], _FIRST_BYTES
     while True:
         live = live.withColumn("digit", F.substring("rest", 1, width))
-        found = live.groupBy("branch", "digit").agg(F.count("*").alias("size")).where("size > 1")
+        found = live.groupBy("branch", "digit").agg(F.count("*").alias("size"), F.min("doc_id").alias("first_id")).where("size > 1")
         found = stored(found.withColumn("next", F.monotonically_increasing_id()), "exact")
         left = F.when(F.col("size").isNotNull(), F.expr(f"substring(rest, {width + 1})"))
-        split = live.join(found, ["branch", "digit"], "left").select(
-            "row", "doc_id", "size", F.col("next").alias("branch"), left.alias("rest"), F.monotonically_increasing_id().alias("at")
-        )
-        split = stored(split, "exact")
+        # Always a sort-merge join: Spark splits a digit that many texts share over several tasks.
+        split = live.join(found.hint("merge"), ["branch", "digit"], "left")
+        split = stored(split.select("row", "doc_id", "size", "first_id", F.col("next").alias("branch"), left.alias("rest")), "exact")
         alone.append(split.where("size is null"))
         together.append(split.where("octet_length(rest) = 0").withColumn("pass", F.lit(len(together))))
         live = split.where("octet_length(rest) > 0").select("row", "doc_id", "branch", "rest")
@@ -55,13 +54,14 @@ def exact_groups(documents: DataFrame, text: Column, *carried: str | Column) ->
             break
         width *= _GROWTH
 
-    members = reduce(DataFrame.union, together).drop("rest")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at")).alias("first")
-    members = members.join(members.groupBy("pass", "branch").agg(first), ["pass", "branch"])
+    members = reduce(DataFrame.union, together).withColumn("is_first", F.col("doc_id").eqNullSafe(F.col("first_id")))
+    repeated = Window.partitionBy("pass", "branch").orderBy("doc_id")  # one row, unless whole rows are repeated
+    firsts = members.where("is_first").withColumn("kept", F.row_number().over(repeated) == 1)
+    result = lambda rows, keep_id, size, kept: rows.select("row", F.col(keep_id).alias("keep_id"), size.alias("group_size"), kept.alias("kept"))
     return (
-        reduce(DataFrame.union, alone)
-        .select("row", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
-        .union(members.select("row", "first.doc_id", "size", F.col("at") == F.col("first.at")))
+        result(reduce(DataFrame.union, alone), "doc_id", F.lit(1).cast("long"), F.lit(True))
+        .union(result(members.where("not is_first"), "first_id", F.col("size"), F.lit(False)))
+        .union(result(firsts, "first_id", F.col("size"), F.col("kept")))
     )
 
 
