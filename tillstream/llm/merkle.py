@@ -60,7 +60,7 @@ def manifest(leaves: DataFrame, *order: str) -> DataFrame:
 
 
 def _blocks(leaves: DataFrame, *order: str) -> DataFrame:
-    """``tree``, ``block``, ``leaves`` in order, the digests of each level (``level0`` up) and the block's ``node``.
+    """``tree``, ``block``, ``leaves`` in order, the digests of the levels above (``level1`` up) and the block's ``node``.
 
     Leaves are numbered without sorting a tree in one task: by their place in a
     range of leaves, and the number of leaves that earlier ranges hold.
@@ -82,12 +82,12 @@ def _blocks(leaves: DataFrame, *order: str) -> DataFrame:
         runs = F.sequence(F.lit(1), F.size(nodes), F.lit(FANOUT))
         above = F.transform(runs, lambda i: F.sha2(F.array_join(F.slice(nodes, i, FANOUT), ""), 256))
         blocks = blocks.withColumn(f"level{level + 1}", F.when(_is_hashed(level), above).otherwise(nodes))
-    return stored(blocks.withColumn("node", F.col(f"level{_BLOCK_LEVELS}")[0]).drop(f"level{_BLOCK_LEVELS}"), "merkle")
+    return stored(blocks.withColumn("node", F.col(f"level{_BLOCK_LEVELS}")[0]).drop("level0", f"level{_BLOCK_LEVELS}"), "merkle")
 
 
 def _is_hashed(level: int) -> Column:
     """Whether a block hashes this level: its tree must have more than one node there."""
-    return (F.col("block") > 0) | (F.size(f"level{level}") > 1)
+    return (F.col("block") > 0) | (F.size(f"level{level}" if level else "leaves") > 1)
 
 
 def _exchanged(blocks: DataFrame) -> DataFrame:
@@ -118,16 +118,26 @@ def _exchanged(blocks: DataFrame) -> DataFrame:
 
 
 def _leaf_paths(blocks: DataFrame, upper: DataFrame) -> DataFrame:
-    """One row per leaf: ``leaf``, ``row``, its whole ``path``, and the other columns of ``upper``."""
-    rows = blocks.drop("node").join(upper, ["tree", "block"])
-    levels = [f"level{level}" for level in range(_BLOCK_LEVELS)]
-    rows = rows.select("*", F.explode("leaves").alias("own"))
-
-    def beside(level: int) -> Column:
-        at = F.expr(f"own.at div {FANOUT**level}").cast("int")
-        place = at % FANOUT
-        before, after = F.slice(levels[level], at - place + 1, place), F.slice(levels[level], at + 2, FANOUT - 1 - place)
-        return F.when(_is_hashed(level), F.struct(F.array_join(before, "").alias("before"), F.array_join(after, "").alias("after")))
-
-    inner = F.array_compact(F.array(*map(beside, range(_BLOCK_LEVELS))))
-    return rows.withColumn("path", F.concat(inner, "path")).select("own.leaf", "own.row", *(c for c in upper.columns if c not in ("tree", "block")))
+    """One row per leaf: ``leaf``, ``row``, its whole ``path``, and the other columns of ``upper``.
+
+    A block is first taken apart into runs of ``FANOUT`` leaves, so that no row carries more of it than it needs.
+    """
+    kept = [c for c in upper.columns if c not in ("tree", "block", "path")]
+
+    def run(i: Column) -> Column:
+        above = (_beside(F.col(f"level{n}"), F.floor(i / FANOUT ** (n - 1)).cast("int"), _is_hashed(n)) for n in range(1, _BLOCK_LEVELS))
+        leaves = F.slice("leaves", i * FANOUT + 1, FANOUT)
+        return F.struct(leaves.alias("leaves"), F.concat(F.array_compact(F.array(*above)) if _BLOCK_LEVELS > 1 else F.expr(_NO_PATH), "path").alias("path"))
+
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size("leaves") - 1) / FANOUT).cast("int")), run)
+    rows = blocks.drop("node").join(upper, ["tree", "block"]).select(*kept, _is_hashed(0).alias("hashed"), F.explode(runs).alias("run"))
+    rows = rows.select(*kept, "hashed", "run.path", F.col("run.leaves.leaf").alias("nodes"), F.posexplode("run.leaves").alias("at", "own"))
+    first = F.array_compact(F.array(_beside(F.col("nodes"), F.col("at"), F.col("hashed"))))
+    return rows.select("own.leaf", "own.row", F.concat(first, "path").alias("path"), *kept)
+
+
+def _beside(nodes: Column, at: Column, hashed: Column) -> Column:
+    """The digests before and after a node in its run, joined; null if the level isn't hashed."""
+    place = at % FANOUT
+    before, after = F.slice(nodes, at - place + 1, place), F.slice(nodes, at + 2, FANOUT - 1 - place)
+    return F.when(hashed, F.struct(F.array_join(before, "").alias("before"), F.array_join(after, "").alias("after")))
