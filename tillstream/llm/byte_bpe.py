@@ -61,7 +61,7 @@ class _Words(dict):
         return ids
 
 
-def encode(text: Column, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, known_words: int = 1 << 18) -> Column:
+def encode(text: Column, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, known_words: int = 1 << 17) -> Column:
     """The token ids of each whole text, without special tokens; a null text has none.
 
     About ``known_words`` distinct words are remembered between texts; beyond that they are worked out anew.

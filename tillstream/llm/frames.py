@@ -40,6 +40,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def draw(*columns: str | Column) -> Column:
+    """A number from 0 to below 1 that looks random but depends only on ``columns``."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 11)) / float(1 << 53)
+
+
+def share_for(rows: int, total: int) -> float:
+    """The share of ``total`` rows to draw so that at least ``rows`` are left, save by a freak, and hardly more."""
+    return (rows + 8 * rows**0.5 + 64) / max(total, 1)
+
+
 def bucket_of(column: Column, buckets: int, keep: int) -> Column:
     """Whether crc32 of the id as text leaves the remainder ``keep``, to hold rows out of training."""
     return F.coalesce(F.crc32(column.cast("string").cast("binary")) % buckets == keep, F.lit(False))

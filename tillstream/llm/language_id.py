@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import utf8
+from tillstream.llm.frames import draw, share_for, utf8
 
 UNKNOWN = "und"
 _BLOCK = 1 << 20
@@ -54,13 +54,13 @@ class ContextTrees:
             total += self.bits[self.context[before], block[self.order :]].sum(0, dtype=np.float64)
         return total
 
-    def predict(self, text: bytes) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 without a letter."""
+    def predict(self, text: bytes) -> tuple[str, float, float]:
+        """The likeliest language, its probability and its code length in bits; ``und`` and 0 without a letter."""
         if not self.languages or not any(map(str.isalpha, text.decode())):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 8.0 * len(text)
         lengths = self.code_lengths(text)
         best = int(lengths.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
+        return self.languages[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum()), float(lengths[best])
 
 
 def freeze(counts: pd.DataFrame, order: int, least: int = 4) -> ContextTrees:
@@ -100,16 +100,19 @@ def freeze(counts: pd.DataFrame, order: int, least: int = 4) -> ContextTrees:
     return ContextTrees(languages, order, symbols, context, np.concatenate(tables))
 
 
-def train(documents: DataFrame, order: int = 3, documents_per_language: int = 1000) -> ContextTrees:
-    """Learn from at most ``documents_per_language`` whole texts of each ``lang``.
+def train(documents: DataFrame, order: int = 3, documents_per_language: int = 1000, languages: int = 100) -> ContextTrees:
+    """Learn from at most ``documents_per_language`` whole texts of each of the ``languages`` most frequent values of lang.
 
     The sample is the documents with the smallest hash of their id, the same
-    in every run. Rows without text or lang teach nothing. Only byte counts
+    in every run. Rows without id, text or lang teach nothing. Only byte counts
     come back to the driver.
     """
-    labelled = documents.where("text is not null and lang is not null")
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labelled.select("doc_id", "lang").withColumn("turn", F.row_number().over(turn))
+    labelled = documents.select("doc_id", "lang", "text").where("doc_id is not null and text is not null and lang is not null")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    shares = documents.sparkSession.createDataFrame([(row["lang"], share_for(documents_per_language, row["count"])) for row in sizes], "lang string, share double")
+    # Only about as many documents as a language needs are ranked, however many it has.
+    near = labelled.select("doc_id", "lang", draw("doc_id").alias("draw")).join(F.broadcast(shares), "lang").where("draw <= share")
+    sample = near.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id")))
     sample = sample.where(F.col("turn") <= documents_per_language).select("doc_id", "lang").distinct()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +132,24 @@ def train(documents: DataFrame, order: int = 3, documents_per_language: int = 10
 
 
 def predicted_language(text: Column, trees: ContextTrees) -> Column:
-    """``lang`` and ``score`` (0 to 1) of each whole text; ``und`` and 0 for a text that is null or has no letter."""
-    shared = F.arrow_udf(lambda texts: _predictions(texts, trees), "struct<lang: string, score: double>")
+    """``lang``, ``score`` (0 to 1) and code length in ``bits`` of each whole text.
+
+    A text that is null or has no letter is ``und`` with a score of 0.
+    """
+    shared = F.arrow_udf(lambda texts: _predictions(texts, trees), "struct<lang: string, score: double, bits: double>")
     return shared(text)
 
 
+def is_in_language(found: Column, text: Column, bits_per_byte: float = 4.0) -> Column:
+    """Whether ``found`` (from ``predicted_language``) really is the language of the text.
+
+    Some language always is the likeliest. Prose takes its own language two to
+    three bits for each byte; keys, encoded data and prose in a language that
+    was never learned take far more. 64 bits are free, since short texts vary.
+    """
+    return (found["lang"] != UNKNOWN) & (found["bits"] <= F.octet_length(text) * bits_per_byte + 64)
+
+
 def _predictions(texts: pa.Array, trees: ContextTrees) -> pa.Array:
-    kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("bits", pa.float64())])
     return pa.array([trees.predict(text) for text in utf8(texts)], kind)

@@ -4,7 +4,7 @@ A source whose target is 2.3 times its size gives every document twice and
 0.3 of its words once more. The part is an Efraimidis-Spirakis sample: each
 document draws an exponential key, divided by its quality weight, and the
 documents with the smallest keys are taken until the budget is used up. The
-draw comes from a hash of ``doc_id``, so reruns agree.
+draw comes from a hash of ``doc_id`` and text, so reruns agree.
 
 Only one number for each source decides: the largest key that is taken. To
 find it without sorting a source in one task, keys are first summed by slices
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import ASCII_SPACE, checkpointed
+from tillstream.llm.frames import ASCII_SPACE, checkpointed, draw
 
 _LEAST_WEIGHT = 0.1
 _SLICES = 4096
@@ -63,8 +63,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], epochs: int) ->
 def drawn(documents: DataFrame, *others: str) -> DataFrame:
     """``doc_id``, ``source``, ``size`` in words and the sampling ``key`` of every document, and ``others``."""
     words = documents.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"), *others)
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 11) + 0.5) / float(1 << 53)
-    key = -F.log(draw) / quality_weight(F.col("text"), F.col("size"))
+    key = -F.log(draw(F.lit("mix"), "doc_id", "text") + 2.0**-54) / quality_weight(F.col("text"), F.col("size"))
     return words.select("doc_id", "source", "size", key.alias("key"), *others)
 
 
@@ -101,21 +100,22 @@ def mixing_plan(draws: DataFrame, weights: tuple[float, ...] = (5, 2, 1), epochs
     return _by_source(targets.withColumn("whole_epochs", whole), last_keys, "left")
 
 
-def mixed(draws: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add the columns of the plan and ``copies``, how often the mix takes each row of ``draws``."""
+def mixed(draws: DataFrame, plan: DataFrame, epochs: int) -> DataFrame:
+    """Add the columns of the plan and ``copies``, how often the mix takes each row of ``draws``, at most ``epochs`` times."""
     once_more = F.expr("slice < last_slice or slice = last_slice and key <= last_key")
     joined = _by_source(with_slice(draws), F.broadcast(plan))  # one row for each source
-    return joined.withColumn("copies", F.col("whole_epochs") + F.coalesce(once_more, F.lit(False)).cast("int"))
+    copies = F.col("whole_epochs") + F.coalesce(once_more, F.lit(False)).cast("int")
+    return joined.withColumn("copies", F.least(copies, F.lit(epochs)))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), epochs: int = 3) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target`` and ``copies`` of every document.
 
     Documents without words belong to their source but add nothing to it.
-    Repeated rows draw the same key and are taken together.
+    Rows equal in id and text draw the same key and are taken together.
     """
     draws = checkpointed(drawn(documents))
-    return mixed(draws, mixing_plan(draws, weights, epochs)).select("doc_id", "size", "source_size", "target", "copies")
+    return mixed(draws, mixing_plan(draws, weights, epochs), epochs).select("doc_id", "size", "source_size", "target", "copies")
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), epochs: int = 3) -> DataFrame:
@@ -123,7 +123,7 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1)
     plan = checkpointed(mixing_plan(checkpointed(drawn(documents)), weights, epochs))
     rows = drawn(documents.withColumn("row", F.struct("*")), "row")
     copies = F.expr("explode(array_repeat(row, copies))")
-    return mixed(rows, plan).select(copies.alias("row")).select("row.*")
+    return mixed(rows, plan, epochs).select(copies.alias("row")).select("row.*")
 
 
 def _by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillstream.llm.components import connected_components
-from tillstream.llm.frames import checkpointed, utf8
+from tillstream.llm.frames import checkpointed, stored, utf8
 
 _BLOCK = 1 << 16
 
@@ -151,17 +151,24 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = 3, max_distance
     """One row of each group of near-duplicates, with all columns of ``documents``.
 
     It is the row with the smallest ``doc_id``, or one without id if none has
-    any. Ties go by fingerprint, then text, then the other columns. Each
-    fingerprint first comes down to one row, so large groups never meet whole.
+    any. Ties go by fingerprint, a hash of the text, then the other columns.
+
+    Every text is fingerprinted once. Groups are worked out on ids and
+    fingerprints alone, and only the places of the rows to drop come back to
+    the texts.
     """
-    grouped = _grouped_fingerprints(_fingerprints(documents, shingle_words), max_distance)
-    best = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "fingerprint")).alias("best")
-    kept = grouped.groupBy("root").agg(best).select("best.fingerprint")
-    others = [c for c in documents.columns if c not in ("doc_id", "text")]
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.struct("doc_id", "text", *others).alias("row"))
-    rows = documents.select(fingerprint(F.col("text"), shingle_words).alias("fingerprint"), row.alias("first"))
-    first = rows.groupBy("fingerprint").agg(F.min("first").alias("first"))
-    return first.join(kept, "fingerprint", "left_semi").select(*(F.col("first.row")[c].alias(c) for c in documents.columns))
+    names = [c for c in documents.columns if c not in ("doc_id", "text")]
+    others = [F.struct(*names).alias("others")] if names else []
+    ties = F.struct(F.xxhash64("text").alias("text_hash"), *others).alias("ties")
+    marked = documents.select(F.struct("*").alias("row"), "doc_id", ties, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    marked = stored(marked.withColumn("place", F.monotonically_increasing_id()), "near_copies")
+    narrow = marked.drop("row")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint", "ties", "place")
+    first = narrow.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    roots = _grouped_fingerprints(narrow, max_distance).select("fingerprint", "root")
+    kept = first.join(roots, "fingerprint").groupBy("root").agg(F.min("first").alias("first")).select("first.place")
+    dropped = stored(narrow.select("place").join(kept, "place", "left_anti"), "near_copies")
+    return marked.join(dropped, "place", "left_anti").select("row.*")
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:

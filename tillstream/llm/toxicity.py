@@ -22,7 +22,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import checkpointed
+from tillstream.llm.frames import checkpointed, draw, share_for
 
 _COLUMNS = 1 << 18
 
@@ -76,8 +76,10 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = 20_000, factors:
     run. Without examples of both labels there is no machine.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("double").alias("label"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
-    examples = checkpointed(hashed(documents.join(F.broadcast(sample), "doc_id").select("label", "text")).select("label", "hashed"))
+    near = known.where(draw("doc_id") <= share_for(rows, known.count()))  # few enough to be ranked in one task
+    sample = near.orderBy(draw("doc_id"), "doc_id", "label").limit(rows)
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
+    examples = checkpointed(hashed(texts).select("label", "hashed"))
     columns = telling_columns(examples)
     if not columns:
         return ToxicityModel([], None)
