@@ -18,16 +18,20 @@ from tillstream.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach: null texts and texts without a letter."""
-    trees = language_id.train(docs)
-    return docs.where(language_id.predicted_language(F.col("text"), trees)["lang"] != language_id.UNKNOWN)
+    """Drop documents in no language that the labelled ones teach: keys, encoded data, foreign prose, texts without a letter."""
+    found = docs.select(F.struct("*").alias("row"), language_id.predicted_language(F.col("text"), language_id.train(docs)).alias("found"))
+    return found.where(language_id.is_in_language(F.col("found"), F.col("row.text"))).select("row.*")
 
 
 def keep_lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of a line that ten or more documents share, keep only the first occurrence in the corpus."""
+    """Of a line that ten or more documents share, keep only the first occurrence in the corpus.
+
+    Documents left without a word by that go too.
+    """
     cleaned = line_dedup.drop_shared_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"), min_documents=10, keep_first=True)
     text, size = F.col("cleaned.text"), F.char_length("cleaned.text").cast(docs.schema["n_chars"].dataType)
-    return cleaned.select(F.col("row").withField("text", text).withField("n_chars", size).alias("row")).select("row.*")
+    has_words = (F.col("cleaned.n_dropped") == 0) | (F.btrim(text, F.lit(" \t\n\v\f\r")) != "")
+    return cleaned.where(has_words).select(F.col("row").withField("text", text).withField("n_chars", size).alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
