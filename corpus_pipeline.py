@@ -17,8 +17,14 @@ from tillstream.sources import storage
 from tillstream.sources.tables import read_table
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python two megabytes at a time: a worker keeps the memory that its largest batch once took."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach: keys, encoded data, foreign prose, texts without a letter."""
+    in_small_batches(spark)
     found = docs.select(F.struct("*").alias("row"), language_id.predicted_language(F.col("text"), language_id.train(docs)).alias("found"))
     return found.where(language_id.is_in_language(F.col("found"), F.col("row.text"))).select("row.*")
 
@@ -28,6 +34,7 @@ def keep_lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Documents left without a word by that go too.
     """
+    in_small_batches(spark)
     cleaned = line_dedup.drop_shared_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"), min_documents=10, keep_first=True)
     text, size = F.col("cleaned.text"), F.char_length("cleaned.text").cast(docs.schema["n_chars"].dataType)
     has_words = (F.col("cleaned.n_dropped") == 0) | (F.btrim(text, F.lit(" \t\n\v\f\r")) != "")
@@ -36,6 +43,7 @@ def keep_lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep one row: the one with the smallest id, if any has one."""
+    in_small_batches(spark)
     return simhash.one_of_each_group(docs, shingle_words=3, max_distance=2)
 
 
@@ -46,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document of the mix."""
+    in_small_batches(spark)
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     return docs.select("doc_id", "source", byte_bpe.encode(F.col("text"), ranks).alias("token_ids"))
 
