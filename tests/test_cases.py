@@ -4,11 +4,13 @@ All inputs are small frames built here; keys, stores and times are made up.
 """
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillstream.functions import windows
+from tests import brute
+from tillstream.functions import money, windows
 from tillstream.operators import audit, merge, metrics, resolve, summary
 from tillstream.schema import EVENT_SCHEMA
 
@@ -290,3 +292,17 @@ def test_large_prices_count_and_impossible_ones_stop_the_job(spark):
         metric_rows(spark, [*rows, ("E3", "T3", "INSERT", 1, at(9, 2), "S1", 1, 1e20)])
     missing = metric_rows(spark, [*rows[1:], ("E3", "T3", "INSERT", 1, at(9, 2), "S1", 1, float("nan"))])
     assert missing[0]["total_revenue"] == 2.5
+
+
+def test_revenue_is_exact_for_large_prices_and_long_fractions(spark):
+    prices = [2.675, 2.6749999999999994, 0.1 + 0.2, 0.012345678901234567, 7.550000000002, 2e15, 123456789012.345, 4_000_000_000.005, -2.675, 1e-7, 0.0]
+    rows = [(q, p) for p in prices for q in (1, 3, -2, 2_000_000_000, None)] + [(1, None), (1, float("nan"))]
+    exact = lambda q, p: brute.cents(q * Decimal(repr(p)))
+    lines = spark.createDataFrame(rows, "quantity int, unit_price double")
+    found = lines.select("*", money.line_revenue(F.col("quantity"), F.col("unit_price")).alias("revenue")).collect()
+    for q, p, revenue in found:
+        assert revenue == (None if q is None or p is None or p != p else float(exact(q, p))), (q, p)
+    for chosen in ([0, 1], [1] * 7, [2, 3, 5], [6, 7, 1], [8, 0, 8], [8, 1], [9] * 50_001):
+        total = brute.cents(sum(Decimal(repr(prices[i])) for i in chosen))
+        table = spark.createDataFrame([(1, prices[i]) for i in chosen], "quantity int, unit_price double")
+        assert table.agg(money.total_cents(money.exact_amount(F.col("quantity"), F.col("unit_price")))).first()[0] == total

@@ -152,14 +152,19 @@ def test_only_single_objects_with_right_types_count(spark):
         '{"event_id": "a"}{"event_id": "b"}',
         '{"event_id": "a"} junk }',
         '{"event_id": "a"}, {"event_id": "b"}',
+        '{"event_id": "a"}],[{"event_id": "b"}',
+        '{"event_id": "a"}] junk {}',
+        '{"event_id": "a"}} junk {}',
+        '{"event_id": "a"}, "x": {}',
         '{"event_id": "c", "store_id": 12, "product_id": {"x": 1}, "payment_type": true, "unit_price": "NaN", "quantity": 2}',
         '{"event_id": "d",\r "quantity": "3", "unit_price": 1.5, "store_id": "S1"}',
+        '{"event_id": "12", "transaction_id": "true", "store_id": "[1]", "product_id": 1.5e3, "payment_type": [\n1], "unit_price": 2}',
     ]
     df = spark.createDataFrame([(t,) for t in texts], "line string")
     rows = jsonl.decode_lines(df, "line").collect()
     found = [(r["event_id"], r["store_id"], r["product_id"], r["payment_type"], r["unit_price"], r["quantity"]) for r in rows]
-    assert found == [("c", None, None, None, None, 2), ("d", "S1", None, None, 1.5, None)]
-    assert jsonl.quarantine_bad_lines(df).count() == 3
+    assert found == [("c", None, None, None, None, 2), ("d", "S1", None, None, 1.5, None), ("12", "[1]", None, None, 2.0, None)]
+    assert jsonl.quarantine_bad_lines(df).count() == 7
 
 
 def test_a_carriage_return_does_not_end_a_line(spark, tmp_path):

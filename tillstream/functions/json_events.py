@@ -10,7 +10,7 @@ without an offset is read as UTC, whatever the session time zone is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,9 @@ _DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 _TYPED_SCHEMA = T.StructType(list(JSON_EVENT_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
 _LIST_SCHEMA = T.ArrayType(T.StructType([T.StructField("event_id", T.StringType())]))
+_OBJECT_SCHEMA = T.StructType([T.StructField("event", _LIST_SCHEMA.elementType), T.StructField(_CORRUPT, T.StringType())])
+# Text that a JSON number, truth value, object or list may have left in a text field.
+_NO_TEXT = r"^(-?\d[\d.eE+-]*|true|false|[{\[](?s:.*))$"
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -65,27 +68,34 @@ def parse_event_time(text: Column) -> Column:
     return F.when(spaced.rlike(_PLAIN_TIME), F.try_to_timestamp(full))
 
 
-def decode_event(text: Column) -> tuple[Column, Column]:
-    """Decode one (already stripped) JSON text.
+def with_event(texts: DataFrame, text: str) -> DataFrame:
+    """Add the JSON event of a column of (already stripped) texts as ``_parsed`` and ``_is_event``.
 
-    Returns ``(parsed, is_event)``: ``parsed`` is a struct of the ten typed
-    fields (``event_ts`` still text) and ``is_event`` tells whether the text is
-    exactly one JSON object: put in brackets, it is a list of one. A field that
-    holds another kind of value than its type is null; Spark would turn a
-    number or an object in a text field into text and a quoted ``"NaN"`` into a
-    number, so the kinds are looked up in the parsed JSON.
+    ``_parsed`` is a struct of the ten typed fields (``event_ts`` still text)
+    and ``_is_event`` tells whether the text is exactly one JSON object. Spark
+    stops reading after the first object, so the text is also put in brackets
+    and in an object: whatever follows a first object can't close both.
+
+    A field that holds another kind of value than its type is null. Spark turns
+    a number or an object in a text field into text, and a quoted ``"NaN"``
+    into a number; only values that look so are looked up in the text again.
     """
-    typed = F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS)
-    single = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), _LIST_SCHEMA, {"allowSingleQuotes": "false"})) == 1
-    is_event = text.startswith("{") & text.endswith("}") & F.coalesce(single, F.lit(False))
-    json = F.try_parse_json(text)
+    typed = texts.withColumn("_typed", F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS))
+    value = F.col(text)
+    in_list = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), _LIST_SCHEMA, {"allowSingleQuotes": "false"})) == 1
+    in_object = F.from_json(F.concat(F.lit('{"event":'), value, F.lit("}")), _OBJECT_SCHEMA, _JSON_OPTIONS)[_CORRUPT].isNull()
+    single = F.when(value.startswith("{") & value.endswith("}"), in_list & in_object)
 
     def checked(name: str, kind: T.DataType) -> Column:
-        is_text = F.schema_of_variant(F.try_variant_get(json, f"$.{name}", "variant")) == "STRING"
-        right = is_text if isinstance(kind, T.StringType) else ~is_text
-        return F.when(F.coalesce(right, F.lit(True)), typed[name]).alias(name)
-
-    return F.struct(*(checked(f.name, f.dataType) for f in JSON_EVENT_SCHEMA.fields)), is_event
+        field = F.col("_typed")[name]
+        if not isinstance(kind, (T.StringType, T.DoubleType)):
+            return field.alias(name)
+        is_text = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{name}", "variant")) == "STRING"
+        wrong, doubtful = (~is_text, field.rlike(_NO_TEXT)) if isinstance(kind, T.StringType) else (is_text, F.isnan(field) | (F.abs(field) == float("inf")))
+        return F.when(~(doubtful & wrong) | field.isNull(), field).alias(name)
+
+    parsed = F.struct(*(checked(f.name, f.dataType) for f in JSON_EVENT_SCHEMA.fields))
+    return typed.withColumns({"_parsed": parsed, "_is_event": F.coalesce(single, F.lit(False))}).drop("_typed")
 
 
 def event_columns(parsed: Column) -> list[Column]:

@@ -3,8 +3,12 @@
 Prices arrive as doubles, sometimes with float noise (``7.550000000002``).
 Casting a double to decimal in Spark goes through its shortest decimal text,
 so ``2.675`` becomes exactly ``2.675``, not ``2.67499999...``.  Amounts are
-multiplied and summed as decimals and rounded half-up to cents once, after
-summing; only the final figure is turned back into a double.
+rounded half-up to cents once, after summing; only the final figure is turned
+back into a double.
+
+No single decimal has room both for sums of large prices and for the 17
+digits of a small one.  An amount is therefore two decimals, one for the whole
+part of the price and one for its fraction, each multiplied and summed alone.
 """
 
 from __future__ import annotations
@@ -13,14 +17,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# decimal(27, 14): prices below ten trillion with 14 fractional digits.  A
-# quantity (decimal(10, 0)) times a price then needs exactly decimal(38, 14), the
-# widest type Spark keeps without dropping fractional digits.
-PRICE_TYPE = T.DecimalType(27, 14)
+# Prices below 1e18 with 20 fractional digits: all that a double of a thousandth or more can have.
+PRICE_TYPE = T.DecimalType(38, 20)
 QUANTITY_TYPE = T.DecimalType(10, 0)
 CENTS = 2
 # Published cents amounts (per bucket or in total).
 CENTS_TYPE = T.DecimalType(38, 2)
+#: The two fields of an amount.
+PARTS = ("whole", "fraction")
 
 
 def exact_price(price: Column) -> Column:
@@ -36,26 +40,41 @@ def exact_price(price: Column) -> Column:
     return F.when(missing | exact.isNotNull(), exact).otherwise(too_large.cast(PRICE_TYPE))
 
 
-def exact_amount(quantity: Column, price: Column) -> Column:
-    """Quantity times price, computed exactly as ``decimal(38, 14)``."""
-    return quantity.cast(QUANTITY_TYPE) * exact_price(price)
+def exact_amount(quantity: Column, price: Column, sign: int = 1) -> Column:
+    """Quantity times price as a struct of two exact decimals, null if either is; negative for a ``sign`` of -1."""
+    exact, one = exact_price(price), F.lit(1).cast(T.DecimalType(1, 0))
+    fraction = exact % one
+    whole = (exact - fraction).cast(T.DecimalType(18, 0))
+    signed = quantity.cast(QUANTITY_TYPE) * F.lit(sign).cast(T.DecimalType(1, 0))
+    times = lambda part: (signed.cast(QUANTITY_TYPE) * part)
+    return F.when(quantity.isNotNull() & exact.isNotNull(), F.struct(times(whole).alias("whole"), times(fraction).alias("fraction")))
+
+
+def in_cents(whole: Column, fraction: Column) -> Column:
+    """The sum of both parts, rounded half-up to cents (``2.675`` gives ``2.68``, ``-2.675`` gives ``-2.68``)."""
+    cent = F.lit("0.01").cast(T.DecimalType(3, 2))
+    below = whole.cast(T.DecimalType(38, 0)) + F.floor(fraction, F.lit(CENTS))
+    rest, half = F.pmod(fraction, cent), F.lit("0.005").cast(T.DecimalType(4, 3))
+    up = (rest > half) | ((rest == half) & (below >= 0))
+    return (below + F.when(up, cent).otherwise(F.lit(0).cast(T.DecimalType(3, 2)))).cast(CENTS_TYPE)
 
 
-def to_cents(amount: Column) -> Column:
-    """Round a decimal amount half-up to cents (``2.675`` gives ``2.68``)."""
-    return F.round(amount, CENTS)
+def total_cents(amount: Column) -> Column:
+    """The exact sum of a column of amounts, rounded half-up to cents; null if there is none."""
+    return in_cents(*(F.sum(amount[part]) for part in PARTS))
 
 
-def cents_double(amount: Column) -> Column:
-    """Round a decimal amount half-up to cents and return it as a double."""
-    return to_cents(amount).cast(T.DoubleType())
+def total_double(amount: Column) -> Column:
+    """The same as a double."""
+    return total_cents(amount).cast(T.DoubleType())
 
 
 def line_revenue(quantity: Column, price: Column) -> Column:
     """Revenue of one line, half-up to cents, as a double; null if either input is."""
-    return cents_double(exact_amount(quantity, price))
+    amount = exact_amount(quantity, price)
+    return in_cents(amount["whole"], amount["fraction"]).cast(T.DoubleType())
 
 
 def format_currency(amount: Column) -> Column:
     """``$`` plus the amount with comma thousands separators and two decimals."""
-    return F.concat(F.lit("$"), F.format_number(amount.cast(T.DecimalType(38, 2)), CENTS))
+    return F.concat(F.lit("$"), F.format_number(amount.cast(CENTS_TYPE), CENTS))

@@ -291,11 +291,12 @@ def correction_impact_by_store(changes: DataFrame) -> DataFrame:
         F.when(~is_void(), money.exact_amount(F.col(QUANTITY), F.col("unit_price"))).alias("_res"),
     )
     keyed = final.join(corrected, KEY, "left_semi").join(first, KEY, "inner")
+    no_sales = F.lit(0).cast(money.CENTS_TYPE)
     per_store = keyed.groupBy(STORE).agg(
         F.count(F.lit(1)).alias("corrected_keys"),
         F.count_if(~F.col("_live")).alias("voided_keys"),
-        money.to_cents(F.coalesce(F.sum("_orig"), F.lit(0))).alias("_o"),
-        money.to_cents(F.coalesce(F.sum("_res"), F.lit(0))).alias("_r"),
+        F.coalesce(money.total_cents(F.col("_orig")), no_sales).alias("_o"),
+        F.coalesce(money.total_cents(F.col("_res")), no_sales).alias("_r"),
     )
     return per_store.select(
         STORE,

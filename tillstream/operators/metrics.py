@@ -35,7 +35,7 @@ def bucket_metrics(live: DataFrame, minutes: int = 5, ts_col: str = EVENT_TS) ->
         money.exact_amount(F.col(QUANTITY), F.col(PRICE)).alias("_amount"),
     )
     return rows.groupBy("window_start", STORE).agg(
-        money.to_cents(F.sum("_amount")).alias(_REVENUE),
+        money.total_cents(F.col("_amount")).alias(_REVENUE),
         F.sum(QUANTITY).cast("bigint").alias("total_units"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
@@ -76,7 +76,7 @@ def daily_store_sales(live: DataFrame, ts_col: str = EVENT_TS) -> DataFrame:
         money.exact_amount(F.col(QUANTITY), F.col(PRICE)).alias("_amount"),
     )
     return rows.groupBy("sale_date", STORE).agg(
-        money.cents_double(F.sum("_amount")).alias("total_revenue"),
+        money.total_double(F.col("_amount")).alias("total_revenue"),
         F.sum(QUANTITY).cast("bigint").alias("total_units"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
@@ -87,7 +87,7 @@ def metrics_totals(metrics: DataFrame) -> DataFrame:
     revenue = F.col("total_revenue").cast(money.CENTS_TYPE)
     return metrics.agg(
         F.count(F.lit(1)).alias("metric_rows"),
-        F.coalesce(money.to_cents(F.sum(revenue)), F.lit(0)).cast("double").alias("total_revenue"),
+        F.coalesce(F.sum(revenue), F.lit(0)).cast("double").alias("total_revenue"),
         F.coalesce(F.sum("total_units"), F.lit(0)).cast("bigint").alias("total_units"),
     )
 
@@ -188,12 +188,12 @@ def restatement_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 def signed_sums(live: DataFrame, sign: int = 1, minutes: int = 5) -> DataFrame:
     """What live rows add to their store windows (or take away, with ``sign`` -1), exactly."""
     ntz = windows.is_ntz(live, EVENT_TS)
-    amount = money.exact_amount(F.col(QUANTITY), F.col(PRICE))
+    amount = money.exact_amount(F.col(QUANTITY), F.col(PRICE), sign)
     present = lambda value: value.isNotNull().cast("long") * sign
     return live.filter(F.col(EVENT_TS).isNotNull()).select(
         windows.window_start(F.col(EVENT_TS), minutes, ntz).alias("window_start"),
         STORE,
-        (amount if sign > 0 else -amount).alias("_amount"),
+        *(amount[part].alias(f"_{part}") for part in money.PARTS),
         present(amount).alias("_amounts"),
         (F.col(QUANTITY).cast("long") * sign).alias("_units"),
         present(F.col(QUANTITY)).alias("_quantities"),
@@ -207,15 +207,15 @@ def metrics_from_sums(sums: DataFrame, minutes: int = 5) -> DataFrame:
     The exact sums stay in the table beside the published columns, so that the
     next changes can be added to them. Windows without sales disappear.
     """
-    parts = ["_amount", "_amounts", "_units", "_quantities", "transaction_count"]
+    parts = ["_whole", "_fraction", "_amounts", "_units", "_quantities", "transaction_count"]
     total = sums.groupBy("window_start", STORE).agg(*(F.sum(c).alias(c) for c in parts)).filter("transaction_count > 0")
     return total.select(
         "window_start",
         windows.window_end(F.col("window_start"), minutes).alias("window_end"),
         STORE,
-        F.when(F.col("_amounts") > 0, money.cents_double(F.col("_amount"))).alias("total_revenue"),
+        F.when(F.col("_amounts") > 0, money.in_cents(F.col("_whole"), F.col("_fraction")).cast("double")).alias("total_revenue"),
         F.when(F.col("_quantities") > 0, F.col("_units")).alias("total_units"),
-        *("transaction_count", "_amount", "_amounts", "_units", "_quantities"),
+        *("transaction_count", "_whole", "_fraction", "_amounts", "_units", "_quantities"),
     )
 
 
@@ -228,7 +228,7 @@ def hourly_store_profile(live: DataFrame, ts_col: str = EVENT_TS) -> DataFrame:
         money.exact_amount(F.col(QUANTITY), F.col(PRICE)).alias("_amount"),
     )
     return rows.groupBy(STORE, "hour_of_day").agg(
-        money.cents_double(F.sum("_amount")).alias("total_revenue"),
+        money.total_double(F.col("_amount")).alias("total_revenue"),
         F.sum(QUANTITY).cast("bigint").alias("total_units"),
         F.count(F.lit(1)).alias("transaction_count"),
     )

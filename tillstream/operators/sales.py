@@ -36,7 +36,7 @@ def top_products_by_store(changes: DataFrame, k: int = 5) -> DataFrame:
     """
     sold = live_rows(delivered_winners(changes)).filter(F.col(PRODUCT).isNotNull())
     products = sold.groupBy(STORE, PRODUCT).agg(
-        money.cents_double(F.sum(money.exact_amount(F.col(QUANTITY), F.col(PRICE)))).alias("total_revenue"),
+        money.total_double(money.exact_amount(F.col(QUANTITY), F.col(PRICE))).alias("total_revenue"),
         F.sum(QUANTITY).cast("bigint").alias("total_units"),
     )
     best = Window.partitionBy(STORE).orderBy(F.col("total_revenue").desc_nulls_last(), PRODUCT)
@@ -76,7 +76,7 @@ def daily_close_restatement(changes: DataFrame) -> DataFrame:
         ((F.col("_arrived") <= sale_date) & (F.col("_beaten").isNull() | (F.col("_beaten") > sale_date))).alias("_closing"),
         F.col("_beaten").isNull().alias("_final"),
     ).filter("_closing or _final")
-    revenue = lambda flag: money.cents_double(F.sum(F.when(F.col(flag), F.col("_amount"))))
+    revenue = lambda flag: money.total_double(F.when(F.col(flag), F.col("_amount")))
     return counted.groupBy("sale_date", STORE).agg(
         revenue("_closing").alias("closing_revenue"),
         revenue("_final").alias("final_revenue"),

@@ -60,7 +60,7 @@ def report_summary(lines: DataFrame, minutes: int = 5, classified: DataFrame | N
     groups = keyed.groupBy("window_start", STORE, "_counted").agg(
         F.count(F.lit(1)).alias("_keys"),
         F.count_if(F.col("_live")).alias("_live_keys"),
-        money.to_cents(F.sum("_amount")).alias("_revenue"),
+        money.total_cents(F.col("_amount")).alias("_revenue"),
         F.sum(QUANTITY).alias("_units"),
     )
     per_key = groups.agg(

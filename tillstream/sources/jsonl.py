@@ -12,9 +12,7 @@ _TEXT = "_text"
 
 
 def _decoded(lines: DataFrame, text_col: str) -> DataFrame:
-    stripped = lines.withColumn(_TEXT, json_events.strip_text(F.col(text_col)))
-    parsed, is_event = json_events.decode_event(F.col(_TEXT))
-    return stripped.withColumn("_parsed", parsed).withColumn("_is_event", is_event)
+    return json_events.with_event(lines.withColumn(_TEXT, json_events.strip_text(F.col(text_col))), _TEXT)
 
 
 def keep_rows(df: DataFrame, flag: str) -> DataFrame:

@@ -31,9 +31,7 @@ def decode_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     """
     keep = keep or []
     text = json_events.strip_text(F.col("value").cast("string"))
-    withtext = messages.select(*keep, text.alias("_text"))
-    parsed, is_event = json_events.decode_event(F.col("_text"))
-    decoded = withtext.select(*keep, parsed.alias("_parsed"), is_event.alias("_is_event"))
+    decoded = json_events.with_event(messages.select(*keep, text.alias("_text")), "_text")
     return keep_rows(decoded, "_is_event").select(*keep, *json_events.event_columns(F.col("_parsed")))
 
 
