@@ -69,8 +69,8 @@ def test_what_is_left_of_each_sale(spark, newest_first):
 @pytest.mark.parametrize(
     "ts, minutes, start",
     [
-        (at(9, 7, 42), 5, at(9, 5)),
-        (at(9, 10), 5, at(9, 10)),
+        (at(17, 33, 1), 5, at(17, 30)),
+        (at(23, 55), 5, at(23, 55)),
         (datetime(1969, 12, 31, 23, 58), 5, datetime(1969, 12, 31, 23, 55)),
         (at(9, 7, 42), 7, at(9, 7)),
     ],

@@ -210,3 +210,12 @@ def test_reading_jsonl_files_matches_lines_table(spark, data_root, tmp_path):
     assert got == strip_cr
     events = jsonl.read_jsonl_events(spark, str(out)).count()
     assert events == ingest.scan_jsonl_events(spark, folder).count()
+
+
+def test_report_keeps_the_full_history_of_the_corrected_sale(spark, tmp_path):
+    # Made-up events: one sale corrected 30 times.
+    line = '{"event_id": "E%02d", "transaction_id": "T1", "op": "%s", "op_seq": %d, "quantity": %d}'
+    lines = [("f", i, line % (i, "UPDATE" if i else "INSERT", i, i)) for i in range(31)]
+    _, document = report.build_report(spark.createDataFrame(lines, "file_name string, line_no int, line string"), work_root=f"{tmp_path}/report")
+    assert "20 of its 31 changes are shown" in document and "with a quantity of 30" in document
+    assert spark.read.parquet(f"{tmp_path}/report/corrected_sale").count() == 31

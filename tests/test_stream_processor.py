@@ -103,3 +103,14 @@ def test_written_history_gives_the_merged_state(spark, small_dir, scratch):
         merged = job(spark, small_dir, f"{scratch}/{job.__name__}")
         history = spark.read.parquet(f"{scratch}/{job.__name__}")
         assert merged.join(history, "transaction_id", "left_anti").count() == 0
+
+
+def test_a_small_batch_reads_only_the_parts_of_its_keys(spark, log, scratch):
+    winners = replay.valid_changes(log)
+    state_log.write_base(state_log.latest_per_key(winners), scratch, 7)
+    one = winners.select("transaction_id").limit(1).persist()
+    rows_read = state_log.read_rows(spark, scratch, keys=one)
+    assert len({path.split("part=")[1].split("/")[0] for path in rows_read.inputFiles()} - {"-1"}) == 1
+    assert rows_read.join(one, "transaction_id").count() == 1
+    state_log.write_base(log.limit(0), f"{scratch}/none", 0)
+    assert state_log.read_rows(spark, f"{scratch}/none", keys=one).count() == 0

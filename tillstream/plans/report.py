@@ -2,7 +2,8 @@
 
 The figures are Spark aggregates over the whole input; only their bounded
 results reach the driver to be rendered: one row of figures, four operation
-counts, fifteen windows and the newest changes of one corrected sale.
+counts, fifteen windows and the newest changes of one corrected sale, whose
+full history is written as a table.
 """
 
 from __future__ import annotations
@@ -95,28 +96,36 @@ def _table(titles: list[str], rows: list[list]) -> list[str]:
     return ["| " + " | ".join(line) + " |" for line in lines] + [""]
 
 
-def _sale_history(accepted: DataFrame, most: int = 20) -> list[str]:
-    """The newest changes of the first corrected sale, and the quantity that counts."""
-    history = audit.first_correction_history(accepted)
-    newest = history.orderBy(F.desc(SEQ), F.desc("event_id")).limit(most).collect()
+def _sale_history(accepted: DataFrame, path: str, shown: int = 20) -> list[str]:
+    """The first corrected sale: its newest changes, the quantity that counts, and where the table of all changes is."""
+    audit.first_correction_history(accepted).write.parquet(path)
+    history = accepted.sparkSession.read.parquet(path)
+    newest = history.orderBy(F.desc(SEQ), F.desc("event_id")).limit(shown).collect()
     if not newest:
         return ["No sale was corrected.", ""]
     counts = newest[0]["resolved_quantity"]
     outcome = "It was voided and counts for nothing." if counts is None else f"It counts with a quantity of {counts}."
     rows = [[r[SEQ], r[OP], r["event_ts"], r[QUANTITY]] for r in newest]
-    return [f"Sale {newest[0][KEY]}, newest change first. {outcome}", "", *_table(["Version", "Change", "Time", "Quantity"], rows)]
+    return [
+        f"Sale {newest[0][KEY]}, newest change first. {outcome}",
+        "",
+        *_table(["Version", "Change", "Time", "Quantity"], rows),
+        f"{len(newest)} of its {history.count()} changes are shown. All are in the table `{path}`.",
+        "",
+    ]
 
 
 def build_report(lines: DataFrame, minutes: int = 5, work_root: str | None = None) -> tuple[DataFrame, str]:
     """The report's figures (one row) and its Markdown document.
 
-    The lines are decoded once into a table under ``work_root`` (by default
-    a fresh folder under the checkpoint folder); every figure reads it.
+    The lines are decoded once into a table under ``work_root``, which must be
+    a new folder (by default one under the checkpoint folder); every figure
+    reads it. The history of the corrected sale is written beside it.
     """
     spark = lines.sparkSession
-    path = work_root or storage.work_dir(spark, "report_lines")
-    classified_lines(lines).write.mode("overwrite").parquet(path)
-    classified = spark.read.parquet(path)
+    root = work_root or storage.work_dir(spark, "report")
+    classified_lines(lines).write.parquet(f"{root}/lines")
+    classified = spark.read.parquet(f"{root}/lines")
     accepted = resolve.valid_changes(classified.filter(F.col("kind") == "event").select(*EVENT_COLUMNS))
     summary = report_summary(lines, minutes, classified)
     figures = summary.first()
@@ -146,7 +155,7 @@ def build_report(lines: DataFrame, minutes: int = 5, work_root: str | None = Non
         *_table(["Operation", "Changes"], [[r[OP], r["count"]] for r in operations]),
         "## A corrected sale",
         "",
-        *_sale_history(accepted),
+        *_sale_history(accepted, f"{root}/corrected_sale"),
     ]
     return summary, "\n".join(document)
 
