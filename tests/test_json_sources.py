@@ -219,3 +219,18 @@ def test_report_keeps_the_full_history_of_the_corrected_sale(spark, tmp_path):
     _, document = report.build_report(spark.createDataFrame(lines, "file_name string, line_no int, line string"), work_root=f"{tmp_path}/report")
     assert "20 of its 31 changes are shown" in document and "with a quantity of 30" in document
     assert spark.read.parquet(f"{tmp_path}/report/corrected_sale").count() == 31
+
+
+def test_lines_of_a_large_file_are_numbered_across_tasks(spark, tmp_path):
+    for name, size in (("large", 5000), ("small", 3), ("empty", 0)):
+        (tmp_path / f"{name}.jsonl").write_text("".join(f"{name} {i} {'x' * (i % 90)}\n" for i in range(1, size + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = jsonl.read_jsonl_lines(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        found = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(found) == 5003
+    assert all(row["line"].split()[:2] == [row["file_name"].split(".")[0], str(row["line_no"])] for row in found)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import json_events
@@ -89,28 +89,23 @@ def read_jsonl_lines(
 ) -> DataFrame:
     """Read JSON-lines files as a lines table (file_name, line_no, line).
 
-    With line numbers each file is read whole and split on newlines, so one
-    file is one task (event files are written in bounded sizes); without them
-    lines are read split-wise in parallel and ``line_no`` is null.
+    Files are read block by block in parallel, large ones by several tasks. A
+    line's number is its place in its block and the number of lines in the
+    file's earlier blocks; counting these takes a second pass. Without line
+    numbers ``line_no`` is null.
     """
     reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    lines = reader.text(path, lineSep="\n").select(F.col("_metadata.file_name").alias("file_name"), "_metadata", F.col("value").alias("line"))
     if not with_line_numbers:
-        return reader.text(path, lineSep="\n").select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.lit(None).cast("int").alias("line_no"),
-            F.col("value").alias("line"),
-        )
-    # text() sets its own wholetext option, so it is passed here, not via option().
-    whole = reader.text(path, wholetext=True)
-    parts = F.split(F.col("value"), "\n")
-    # A final newline ends the last line; it does not start an empty one.
-    lines = F.when(
-        F.col("value").endswith("\n"), F.slice(parts, F.lit(1), F.size(parts) - 1)
-    ).otherwise(parts)
-    return whole.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.posexplode(lines).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+        return lines.select("file_name", F.lit(None).cast("int").alias("line_no"), "line")
+    # A task reads a block in order, so its lines have consecutive numbers.
+    block = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block")]
+    placed = lines.select("file_name", *block, F.monotonically_increasing_id().alias("_at"), "line")
+    blocks = placed.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    line_no = F.col("_at") - F.col("_first") + F.col("_before") + 1
+    return placed.join(blocks, ["_file", "_block"]).select("file_name", line_no.cast("int").alias("line_no"), "line")
 
 
 def read_jsonl_events(spark: SparkSession, path: str, glob: str = "*.jsonl") -> DataFrame:
