@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["pos_changes", "pos_state", "pos_messages", "pos_event_lines", "pos_state_history"]
+TABLES = ["pos_changes", "pos_state", "pos_messages", "pos_event_lines", "pos_state_history", "pos_journal"]
 
 
 def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:

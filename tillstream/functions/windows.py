@@ -73,6 +73,11 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC date an instant falls on; independent of the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
 def seconds_between_utc(later: Column, earlier_wall_clock_utc: Column) -> Column:
     """``later`` (an instant) minus a wall-clock NTZ time read as UTC, in seconds."""
     diff = F.unix_micros(later) - epoch_micros(earlier_wall_clock_utc, ntz=True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions import money
+from tillstream.functions import money, windows
 from tillstream.operators.resolve import is_void, live_rows, newest_first, pick_one_per_key, valid_changes
 from tillstream.schema import ARRIVAL_TS, DELETE, EVENT_TS, KEY, OP, PRICE, QUANTITY, STORE
 
@@ -61,8 +61,7 @@ def daily_close_restatement(changes: DataFrame) -> DataFrame:
     reduced to those. One of them counts at its own date's close if it had
     arrived by then and none that beats it had.
     """
-    arrived = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ARRIVAL_TS)) / 86400).cast("int"))
-    valid = valid_changes(changes).withColumn("_arrived", arrived)
+    valid = valid_changes(changes).withColumn("_arrived", windows.utc_date(F.col(ARRIVAL_TS)))
     order = first_arrived_order(valid.columns)
     a_day = Window.partitionBy(KEY, "_arrived").orderBy(*order)
     daily = valid.withColumn("_r", F.row_number().over(a_day)).filter("_r = 1")

@@ -11,11 +11,13 @@ the written table, so callers get the stored result and a short lineage.
 from __future__ import annotations
 
 import logging
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators import merge, metrics, replay, resolve
+from tillstream.functions import windows
+from tillstream.operators import journal, merge, metrics, replay, resolve, versions
 from tillstream.schema import EVENT_COLUMNS, KEY, STATE_COLUMNS
 from tillstream.sources import storage, tables
 
@@ -195,3 +197,55 @@ def state_compaction(spark: SparkSession, folder: str, root: str | None = None)
     base = storage.read_latest(spark, root)
     _log.info("%d history rows folded into %s", base.agg(F.sum("history_rows")).first()[0] or 0, root)
     return base
+
+
+def sale_version_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write every version each sale has had in the state, laid out by the date on which it was replaced.
+
+    :func:`live_sales_at` reads the sales of any past moment from it.
+    """
+    root = root or storage.work_dir(spark, "sale_versions")
+    history = versions.sale_versions(tables.read_changes(spark, folder), tables.read_state(spark, folder))
+    laid_out = history.withColumn("replaced_on", windows.utc_date(F.col(versions.VALID_TO))).hint("rebalance", "replaced_on")
+    storage.write_version(laid_out, root, storage.next_version(spark, root), partition_by=["replaced_on"])
+    return storage.read_latest(spark, root).drop("replaced_on")
+
+
+def live_sales_at(spark: SparkSession, root: str, at: datetime) -> DataFrame:
+    """The live sales as of an instant, from a version history; versions replaced on earlier dates are not read."""
+    replaced_on = F.col("replaced_on")
+    kept = storage.read_latest(spark, root).filter(replaced_on.isNull() | (replaced_on >= windows.utc_date(F.lit(at))))
+    return resolve.live_rows(versions.current_at(kept, at)).select(*EVENT_COLUMNS)
+
+
+def revenue_ledger(spark: SparkSession, folder: str, root: str | None = None, until: date | None = None) -> DataFrame:
+    """Book what each date changed in revenue, per store, as sales, corrections and voids.
+
+    Each run adds one version that holds only dates after the last one booked,
+    so booked dates stay as they are. Of a date that has not ended yet, later
+    changes would be missed: give it as ``until``, and booking stops before it.
+    """
+    root = root or storage.work_dir(spark, "revenue_ledger")
+    booked = [storage.version_path(root, version) for version in storage.complete_versions(spark, root)]
+    entries = versions.ledger_entries(tables.read_changes(spark, folder), tables.read_state(spark, folder))
+    last = spark.read.parquet(*booked).agg(F.max("posting_date")).first()[0] if booked else None
+    if last is not None:
+        entries = entries.filter(F.col("posting_date") > F.lit(last))
+    if until is not None:
+        entries = entries.filter(F.col("posting_date") < F.lit(until))
+    booked.append(storage.write_version(entries, root, storage.next_version(spark, root)))
+    return spark.read.parquet(*booked)
+
+
+def journal_reconciliation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The changes that only the stores' journals or only the log holds, to have them sent again.
+
+    Writes ``<root>/delivery_counts`` too: changes recorded, received and
+    missing per terminal and day.
+    """
+    root = root or storage.work_dir(spark, "journal_reconciliation")
+    compared = journal.compared_events(tables.read_changes(spark, folder), tables.read_journal(spark, folder))
+    compared.write.parquet(f"{root}/compared")
+    compared = spark.read.schema(compared.schema).parquet(f"{root}/compared")
+    journal.delivery_counts(compared).write.parquet(f"{root}/delivery_counts")
+    return journal.missing_changes(compared)

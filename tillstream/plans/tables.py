@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.windows import with_window
-from tillstream.operators import audit, metrics, resolve, sales, summary
+from tillstream.operators import audit, journal, metrics, resolve, sales, summary
 from tillstream.schema import EVENT_COLUMNS, EVENT_ID, KEY, OP
 from tillstream.sources import tables
 
@@ -240,3 +240,13 @@ def daily_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def longest_store_silence(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and day: the longest stretch without any change event."""
     return sales.longest_store_silence(_changes(spark, folder))
+
+
+def cashier_void_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cashier: sales that ended voided and their worth, beside the store's void rate."""
+    return journal.cashier_void_audit(_changes(spark, folder), tables.read_journal(spark, folder))
+
+
+def terminal_clock_audit(spark: SparkSession, folder: str, minutes: int = 5) -> DataFrame:
+    """Per terminal: clock offset and resets, and the live revenue that sits in the wrong window for it."""
+    return journal.terminal_clock_audit(_changes(spark, folder), tables.read_journal(spark, folder), minutes)

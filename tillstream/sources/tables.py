@@ -11,6 +11,7 @@ STATE = "pos_state"
 MESSAGES = "pos_messages"
 EVENT_LINES = "pos_event_lines"
 STATE_HISTORY = "pos_state_history"
+JOURNAL = "pos_journal"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -45,3 +46,8 @@ def read_event_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """State rows appended since the snapshot: its columns plus ``batch_id``."""
     return read_table(spark, folder, STATE_HISTORY)
+
+
+def read_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """The stores' journals: who entered each change at which terminal, and when by the store's clock."""
+    return read_table(spark, folder, JOURNAL)
