@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import (
+    boilerplate,
     byte_bpe,
     exact_dedup,
     language_id,
@@ -56,9 +57,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every document line by line; texts with few or many repeated words fail outright."""
+    """Judge every document line by line; texts with few or many repeated words fail outright.
+
+    Lines that recur as page furniture across the documents count as boilerplate.
+    """
     documents = read_table(spark, folder, "documents")
-    judged = documents.select("doc_id", line_quality.line_quality(F.col("text")).alias("quality"))
+    furniture = boilerplate.recurring_lines(documents)
+    judged = documents.select("doc_id", line_quality.line_quality(F.col("text"), furniture=furniture).alias("quality"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed = F.expr("quality.n_words < 10 or 100 * quality.n_repeat_words > 20 * quality.n_words")
     kept = ~failed & line_quality.is_kept(F.col("quality"))

@@ -44,11 +44,18 @@ class UrlRule:
         return re.findall(r"(?<![*a-zA-Z0-9])[a-zA-Z0-9]+(?![*a-zA-Z0-9])", f"{start}{self.pattern}*")
 
 
-#: Address parts of advertising, gambling, adult and spam sites.
-UNWANTED = [
-    UrlRule(f"^{word}^", "block")
-    for word in ("adult", "ads", "adserver", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
-]
+#: Words in addresses of advertising, gambling, adult and spam sites.
+UNWANTED_WORDS = (
+    "adult", "ads", "adserver", "apuestas", "bets", "betting", "casino", "escort", "gluecksspiel", "kasino", "pills",
+    "poker", "porn", "porno", "spam", "sportwetten", "tragaperras", "viagra", "xxx",
+)
+#: Phrases whose words are harmless alone: shops without prescription, bets, loans, fakes, bought links and essays.
+UNWANTED_PHRASES = (
+    "achat de liens", "buy backlinks", "buy followers", "casas de apuesta", "cheap meds", "comprar seguidores", "essay writing service",
+    "free slots", "free spins", "get rich quick", "kredit ohne schufa", "no deposit bonus", "no prescription", "ohne rezept",
+    "online pharmacy", "paris sportifs", "payday loans", "replica watches", "sans ordonnance", "sin receta", "wett bonus",
+)
+UNWANTED = [UrlRule(f"^{phrase.replace(' ', '^')}^", "block") for phrase in (*UNWANTED_WORDS, *UNWANTED_PHRASES)]
 
 
 def host(url: Column) -> Column:
