@@ -6,11 +6,13 @@ Parquet tables, apply the operators and return the result DataFrame.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.windows import with_window
-from tillstream.operators import audit, journal, metrics, resolve, sales, summary
+from tillstream.operators import audit, forecast, journal, metrics, resolve, sales, summary
 from tillstream.schema import EVENT_COLUMNS, EVENT_ID, KEY, OP
 from tillstream.sources import tables
 
@@ -250,3 +252,8 @@ def cashier_void_audit(spark: SparkSession, folder: str) -> DataFrame:
 def terminal_clock_audit(spark: SparkSession, folder: str, minutes: int = 5) -> DataFrame:
     """Per terminal: clock offset and resets, and the live revenue that sits in the wrong window for it."""
     return journal.terminal_clock_audit(_changes(spark, folder), tables.read_journal(spark, folder), minutes)
+
+
+def replenishment_forecast(spark: SparkSession, folder: str, start: date = date(2026, 6, 24)) -> DataFrame:
+    """Per store and product: units expected in the week from ``start`` on, beside those of the week before."""
+    return forecast.replenishment_forecast(_changes(spark, folder), start)
