@@ -114,3 +114,32 @@ def test_a_small_batch_reads_only_the_parts_of_its_keys(spark, log, scratch):
     assert rows_read.join(one, "transaction_id").count() == 1
     state_log.write_base(log.limit(0), f"{scratch}/none", 0)
     assert state_log.read_rows(spark, f"{scratch}/none", keys=one).count() == 0
+
+
+def test_a_batch_takes_few_spark_jobs(spark, log, scratch):
+    step = processor(scratch, log_root=f"{scratch}/log")
+    first, second = in_parts(log, 2)
+    step(first, 0)
+    spark.sparkContext.setJobGroup("second batch", "")
+    try:
+        step(second, 1)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("second batch")) <= 16
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("rule", ["sequence", "arrival"])
+def test_changed_rows_are_the_difference_of_two_states(spark, log, scratch, rule):
+    first, second = in_parts(log, 2)
+    step = processor(scratch, rule=rule)
+    step(first, 0)
+    before = rows(read_live_state(spark, f"{scratch}/state", rule), EVENT_COLUMNS)
+    step(second, 1)
+    after = rows(read_live_state(spark, f"{scratch}/state", rule), EVENT_COLUMNS)
+    winners = state_log.read_batch(spark, f"{scratch}/state", 1, log.schema)
+    earlier = state_log.read_rows(spark, f"{scratch}/state", below=1, keys=winners)
+    changed = state_log.changed_by(winners, earlier, rule).collect()
+    in_order = lambda found: sorted((tuple(r[c] for c in EVENT_COLUMNS) for r in found), key=str)
+    came, went = (set(in_order(r for r in changed if r["sign"] == sign)) for sign in (1, -1))
+    assert came - went == set(after) - set(before)
+    assert went - came == set(before) - set(after)
