@@ -128,6 +128,32 @@ def test_a_batch_takes_few_spark_jobs(spark, log, scratch):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_the_log_needs_no_jobs_of_its_own(spark, log, scratch):
+    first, second = in_parts(log, 2)
+    jobs_taken = []
+    for name, options in (("logged", {"log_root": f"{scratch}/log"}), ("unlogged", {})):
+        step = processor(f"{scratch}/{name}", **options)
+        step(first, 0)
+        spark.sparkContext.setJobGroup(name, "")
+        try:
+            step(second, 1)
+            jobs_taken.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_taken[0] == jobs_taken[1]
+
+
+def test_log_of_rejected_and_of_replayed_batches(spark, log, scratch):
+    step = processor(scratch, log_root=f"{scratch}/log")
+    step(log, 0)
+    step(log.limit(7).withColumn("op", F.lit(None).cast("string")), 1)
+    logged = rows(read_batch_log(spark, f"{scratch}/log"))
+    windows = read_metrics(spark, f"{scratch}/metrics").count()
+    assert logged[1] == (1, None, 7, 7, 0, 0, windows)
+    processor(scratch, log_root=f"{scratch}/log")(log, 0)
+    assert rows(read_batch_log(spark, f"{scratch}/log")) == logged
+
+
 @pytest.mark.parametrize("rule", ["sequence", "arrival"])
 def test_changed_rows_are_the_difference_of_two_states(spark, log, scratch, rule):
     first, second = in_parts(log, 2)
