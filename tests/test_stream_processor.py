@@ -154,6 +154,17 @@ def test_log_of_rejected_and_of_replayed_batches(spark, log, scratch):
     assert rows(read_batch_log(spark, f"{scratch}/log")) == logged
 
 
+def test_a_table_of_known_columns_is_opened_without_a_job(spark, log, scratch):
+    storage.write_version(log.limit(5), scratch, 0)
+    spark.sparkContext.setJobGroup("open a table", "")
+    try:
+        table = storage.read_latest(spark, scratch, schema=log.schema)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("open a table")) == 0
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows(table) == rows(storage.read_latest(spark, scratch))
+
+
 @pytest.mark.parametrize("rule", ["sequence", "arrival"])
 def test_changed_rows_are_the_difference_of_two_states(spark, log, scratch, rule):
     first, second = in_parts(log, 2)
