@@ -180,3 +180,19 @@ def test_changed_rows_are_the_difference_of_two_states(spark, log, scratch, rule
     came, went = (set(in_order(r for r in changed if r["sign"] == sign)) for sign in (1, -1))
     assert came - went == set(after) - set(before)
     assert went - came == set(before) - set(after)
+
+
+def test_a_large_batch_does_not_shuffle_the_state(spark, log):
+    state = state_log.latest_per_key(log).select(*EVENT_COLUMNS)
+    few = state.select("transaction_id").limit(20).persist()
+    near = state_log.rows_near_keys(state, few)
+    assert near.join(few, "transaction_id").count() == 20
+    assert near.count() < 25
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changed = state_log.changed_by(state, state.withColumn("_batch", F.lit(0)), "sequence")
+        assert "SortMergeJoin" not in changed._jdf.queryExecution().executedPlan().toString()
+        assert changed.agg(F.sum("sign")).first()[0] in (None, 0)  # each row that comes in goes out as well
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
