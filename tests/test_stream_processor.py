@@ -1,9 +1,11 @@
 """The micro-batch step keeps state and metrics equal to a batch run over the same changes."""
 
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
-from tillstream.operators import merge, replay
+from tillstream.operators import merge, metrics, replay
 from tillstream.plans import state_jobs
 from tillstream.plans import tables as jobs
 from tillstream.schema import EVENT_COLUMNS
@@ -196,3 +198,12 @@ def test_a_large_batch_does_not_shuffle_the_state(spark, log):
         assert changed.agg(F.sum("sign")).first()[0] in (None, 0)  # each row that comes in goes out as well
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_prices_are_split_exactly_and_without_remainders(spark):
+    prices = [2.675, -2.675, 1e-19, -0.1, 4503599627370495.5, 9999999999999998.0, 1e16, -9.99e17]
+    lines = spark.createDataFrame([(i, p) for i, p in enumerate(prices)], "store_id int, unit_price double")
+    sums = metrics.signed_sums(lines.select("*", F.lit(3).alias("quantity"), F.lit("2026-06-01").cast("timestamp_ntz").alias("event_ts")))
+    found = {r["store_id"]: int(r["_whole"]) + Fraction(r["_fraction"]) for r in sums.collect()}
+    assert found == {i: 3 * Fraction(repr(p)) for i, p in enumerate(prices)}
+    assert " % " not in sums._jdf.queryExecution().optimizedPlan().toString()
