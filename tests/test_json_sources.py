@@ -234,3 +234,29 @@ def test_lines_of_a_large_file_are_numbered_across_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(found) == 5003
     assert all(row["line"].split()[:2] == [row["file_name"].split(".")[0], str(row["line_no"])] for row in found)
+
+
+def test_a_time_is_read_in_one_pass_in_every_form(spark):
+    forms = {
+        "2026-06-01T09:30:15": "2026-06-01 09:30:15",
+        "2026-06-01 09:30:15.25Z": "2026-06-01 09:30:15.25",
+        "2026-06-01T09:30": "2026-06-01 09:30:00",
+        "2026-06-01T09:30-05:30": "2026-06-01 15:00:00",
+        "20260601T093015+0530": "2026-06-01 04:00:15",
+        "2026-06-01": "2026-06-01 00:00:00",
+    }
+    no_times = ["2026-06-01\n", "2026-06", "T09:30", "2026-06-01T09", "2026-06-01T25:00:00", "2026-02-30", "", None]
+    texts = spark.createDataFrame([(t,) for t in [*forms, *no_times]], "value string")
+    times = texts.select("value", json_events.parse_event_time(F.col("value")).cast("string").alias("time"))
+    assert {r["value"]: r["time"] for r in times.collect()} == forms | dict.fromkeys(no_times)
+    plan = times.select("time")._jdf.queryExecution().analyzed().toString()
+    assert plan.split("LogicalRDD")[0].count("value#") <= 3  # the time names its text once
+
+
+def test_only_a_single_object_is_an_event_with_or_without_inner_braces(spark):
+    # Texts made up for this test.
+    event = '{"op": "INSERT", "op_seq": 1}'
+    events = [event, "{}", '{"op": "}"}', '{"op": "a{b"}', '{"x": {"op": 1}}', '{"op_seq": "1"}', '{"x": [1, 2]}']
+    others = [event + event, f"{event},{event}", event + "],[" + event, '{"op": "}', '{"op": "a" "b"}', "{{}", "{}}", "{1}", "[{}]"]
+    texts = spark.createDataFrame([(t,) for t in events + others], "value string")
+    assert {r["value"] for r in json_events.with_event(texts, "value").filter("_is_event").collect()} == set(events)
